@@ -54,11 +54,13 @@ def positions(
     group: Sequence[str] = (),
     weight: str | None = None,
     buckets: int | None = None,
+    sums: Sequence[str] = (),
 ) -> DataFrame:
     """Add `_before` (sum of weights of rows strictly before, within the group, in
     the given order) and `_total` (the group's weight sum). Weight defaults to 1 per
-    row, making `_before` the 0-based row position. `order` must make rows distinct
-    within a group for positions to be deterministic.
+    row, making `_before` the 0-based row position. For every column c in `sums`,
+    `_before_c` and `_total_c` are the running sum before the row and the group sum.
+    `order` must make rows distinct within a group for positions to be deterministic.
     """
     group = list(group)
     w_col = F.col(weight) if weight else F.lit(1).cast("long")
@@ -69,19 +71,23 @@ def positions(
     within = Window.partitionBy(*group, "_b").orderBy(*_order_cols(order)).rowsBetween(
         Window.unboundedPreceding, -1
     )
-    data = data.withColumn("_local", F.coalesce(F.sum("_w").over(within), F.lit(0).cast("long")))
-    totals = data.groupBy(*group, "_b").agg(F.sum("_w").alias("_bt"))
+    measures = [("_w", BEFORE, TOTAL)] + [(c, f"{BEFORE}_{c}", f"{TOTAL}_{c}") for c in sums]
+    for src, _, _ in measures:
+        zero = F.lit(0).cast("long") if src == "_w" else F.lit(0)
+        data = data.withColumn(f"_local{src}", F.coalesce(F.sum(src).over(within), zero))
+    totals = data.groupBy(*group, "_b").agg(*[F.sum(src).alias(f"_bt{src}") for src, _, _ in measures])
     gw = Window.partitionBy(*group).orderBy("_b")
-    offsets = totals.select(
-        *group,
-        "_b",
-        F.coalesce(F.sum("_bt").over(gw.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0).cast("long")).alias(
-            "_off"
-        ),
-        F.sum("_bt").over(Window.partitionBy(*group)).alias(TOTAL),
-    )
-    out = data.join(offsets, [*group, "_b"], "inner") if group else data.join(offsets, ["_b"], "inner")
-    return out.withColumn(BEFORE, F.col("_off") + F.col("_local")).drop("_w", "_b", "_local", "_off")
+    prev = gw.rowsBetween(Window.unboundedPreceding, -1)
+    off_cols = []
+    for src, _, tot in measures:
+        off_cols.append(F.coalesce(F.sum(f"_bt{src}").over(prev), F.lit(0)).alias(f"_off{src}"))
+        off_cols.append(F.sum(f"_bt{src}").over(Window.partitionBy(*group)).alias(tot))
+    offsets = totals.select(*group, "_b", *off_cols)
+    out = data.join(offsets, [*group, "_b"], "inner")
+    for src, before, _ in measures:
+        out = out.withColumn(before, F.col(f"_off{src}") + F.col(f"_local{src}"))
+    drop = ["_w", "_b"] + [f"_local{src}" for src, _, _ in measures] + [f"_off{src}" for src, _, _ in measures]
+    return out.drop(*drop)
 
 
 def ntile_of(pos: Column, n: Column, tiles: int) -> Column:
