@@ -13,7 +13,9 @@ import tempfile
 from pyspark.sql import SparkSession
 
 
-def get_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "marketlens") -> SparkSession:
+def get_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, app: str = "marketlens", driver_memory: str = "8g"
+) -> SparkSession:
     builder = (
         SparkSession.builder.master(master)
         .appName(app)
@@ -23,6 +25,7 @@ def get_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.driver.memory", driver_memory)
     )
     return builder.getOrCreate()
 
