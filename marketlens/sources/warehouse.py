@@ -35,7 +35,7 @@ def _committed_children(spark: SparkSession, path: str) -> list[str]:
         return []
     out = []
     for st in fs.listStatus(p):
-        if st.isDirectory():
+        if st.isDirectory() and not st.getPath().getName().startswith(("_", ".")):
             child = st.getPath()
             if fs.exists(spark._jvm.org.apache.hadoop.fs.Path(child, "_SUCCESS")):
                 out.append(child.toString())
@@ -48,8 +48,8 @@ def new_location(spark: SparkSession, name: str) -> str:
 
 
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
-    """Write a whole table as Parquet (overwrites the folder)."""
-    w = df.write.mode("overwrite")
+    """Write a whole table as Parquet to a new folder (an existing folder is an error)."""
+    w = df.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
@@ -73,7 +73,7 @@ def publish_snapshot(spark: SparkSession, df: DataFrame, table_dir: str, key: li
     only moved into place after the check.
     """
     staging = f"{table_dir.rstrip('/')}/_staging-{uuid.uuid4().hex}"
-    df.write.mode("overwrite").parquet(staging)
+    df.write.mode("errorifexists").parquet(staging)
     written = spark.read.parquet(staging)
     dup = check_unique(written, key).limit(1).collect()
     if dup:
@@ -99,7 +99,7 @@ def snapshot_exists(spark: SparkSession, table_dir: str) -> bool:
 
 def append_batch(df: DataFrame, table_dir: str) -> None:
     """Append one committed batch folder to an append table."""
-    df.write.mode("overwrite").parquet(f"{table_dir.rstrip('/')}/batch-{_version_name()}")
+    df.write.mode("errorifexists").parquet(f"{table_dir.rstrip('/')}/batch-{_version_name()}")
 
 
 def read_appended(spark: SparkSession, table_dir: str, schema=None) -> DataFrame | None:
@@ -117,7 +117,7 @@ def insert_if_absent(spark: SparkSession, batch: DataFrame, table_dir: str, key:
     existing = read_appended(spark, table_dir, schema)
     new = batch if existing is None else batch.join(existing.select(*key), list(key), "left_anti")
     staged = f"{table_dir.rstrip('/')}/_staging-{uuid.uuid4().hex}"
-    new.write.mode("overwrite").parquet(staged)
+    new.write.mode("errorifexists").parquet(staged)
     inserted = spark.read.parquet(staged).count()
     fs, src = _fs(spark, staged)
     if inserted:
