@@ -7,7 +7,6 @@ splitting) and never starts the web UI.
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -31,33 +30,15 @@ def get_session(
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder named by spark.checkpoint.dir.
+    """The shared folder for intermediate tables, named by spark.checkpoint.dir.
 
-    On a cluster this is set by the deployment to shared storage. Only when it is
-    unset (a local session, as in tests) a fresh local folder is taken.
+    A cluster must name shared storage there before the session starts. A local
+    session that names none gets one temporary folder for its lifetime.
     """
-    conf = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or spark.conf.get(
-        "spark.checkpoint.dir", None
-    )
-    if not conf:
-        conf = tempfile.mkdtemp(prefix="marketlens-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", conf)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(conf)
-    return conf
-
-
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A new subfolder of the checkpoint folder for intermediate tables of one run."""
-    base = checkpoint_dir(spark).rstrip("/")
-    return f"{base}/{name}-{os.getpid()}-{next(_counter)}"
-
-
-def _count():
-    n = 0
-    while True:
-        n += 1
-        yield n
-
-
-_counter = _count()
+    context = spark.sparkContext
+    named = context.getConf().get("spark.checkpoint.dir")
+    if context.getCheckpointDir() is None:
+        if not named and context.master.split("[")[0] != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="marketlens-"))
+    return named or context.getCheckpointDir()

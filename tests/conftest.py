@@ -6,7 +6,6 @@ TEST_DATA_DIR names the folder holding sf0.001, sf0.01, sf0.1 and odd.
 from __future__ import annotations
 
 import os
-import tempfile
 
 import pytest
 
@@ -20,8 +19,6 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     s = get_session("local[4]", shuffle_partitions=8)
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="marketlens-test-ckpt-"))
     s.sparkContext.setLogLevel("ERROR")
     yield s
 
