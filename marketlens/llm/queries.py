@@ -6,10 +6,12 @@ operator to the whole table and returns compact figures and digests per document
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import lines
+from marketlens.llm import bpe, lines, quality, secrets
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -20,3 +22,45 @@ def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Lines held by ten or more documents removed: counts and a digest of what stays."""
     out = lines.drop_common_lines(documents(spark, folder), min_docs=10, min_chars=1)
     return out.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Word, symbol and repetition counts of each document and whether the quality rules keep it."""
+    return quality.measure_quality(documents(spark, folder))
+
+
+def span_digests(found: DataFrame, spans: str, base: tuple[str, ...]) -> DataFrame:
+    """Counts of the `base` kinds and all spans as text, kind:start:end joined by commas, in the array's order."""
+
+    def told(span: Column) -> Column:
+        return F.concat_ws(":", span["kind"], span["start"], span["end"])
+
+    of_base = F.filter(spans, lambda s: s["kind"].isin(*base))
+    counts = [F.size(F.filter(spans, lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in base]
+    return found.select(
+        "doc_id",
+        *counts,
+        F.sha2(F.array_join(F.transform(of_base, told), ","), 256).alias("base_sha256"),
+        F.array_join(F.transform(spans, told), ",").alias("spans"),
+    )
+
+
+def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in each document: counts by kind, a digest of their places, and the places."""
+    return span_digests(secrets.find_secrets(documents(spark, folder)), "secrets", ("assign", "access", "hex"))
+
+
+def byte_pair_encoding(spark: SparkSession, folder: str, ranks: str | None = None) -> DataFrame:
+    """Every text encoded to tokens and decoded again: token count and digests of ids and bytes.
+
+    `ranks` names the rank file; by default the English one in the folder TOKENIZER_DIR.
+    """
+    table = bpe.read_ranks(ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    encoded = bpe.encode(documents(spark, folder).select("doc_id", "text"), table).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        "token_ids",
+    )
+    out = bpe.decode(encoded, table)
+    return out.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
