@@ -11,13 +11,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import bpe, lines, quality, secrets
+from marketlens.llm import bpe, lines, passages, quality, secrets
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
+def passage_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 20 and more words that occur earlier removed: counts and a digest of what stays."""
+    out = passages.drop_repeated_passages(documents(spark, folder), window=20)
+    return out.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Lines held by ten or more documents removed: counts and a digest of what stays."""
     out = lines.drop_common_lines(documents(spark, folder), min_docs=10, min_chars=1)
