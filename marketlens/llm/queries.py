@@ -41,11 +41,13 @@ def span_digests(found: DataFrame, spans: str, base: tuple[str, ...]) -> DataFra
     def told(span: Column) -> Column:
         return F.concat_ws(":", span["kind"], span["start"], span["end"])
 
-    of_base = F.filter(spans, lambda s: s["kind"].isin(*base))
-    counts = [F.size(F.filter(spans, lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in base]
+    def count(kind: str) -> Column:
+        return F.size(F.filter(spans, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    of_base = F.filter(spans, lambda span: span["kind"].isin(*base))
     return found.select(
         "doc_id",
-        *counts,
+        *map(count, base),
         F.sha2(F.array_join(F.transform(of_base, told), ","), 256).alias("base_sha256"),
         F.array_join(F.transform(spans, told), ",").alias("spans"),
     )
