@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import bpe, lines, passages, quality, secrets
+from marketlens.llm import bpe, lines, near, passages, quality, secrets
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,3 +72,9 @@ def byte_pair_encoding(spark: SparkSession, folder: str, ranks: str | None = Non
     )
     out = bpe.decode(encoded, table)
     return out.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def near_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 80 % of their four-word shingles, and which one of each stays."""
+    groups = near.near_duplicates(documents(spark, folder), words=4, percent=80)
+    return groups.select("doc_id", "n_shingles", "component_id", "kept")
