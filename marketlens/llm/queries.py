@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import bpe, lines, near, passages, quality, secrets
+from marketlens.llm import bpe, leaks, lines, near, passages, quality, secrets
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,3 +78,8 @@ def near_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 80 % of their four-word shingles, and which one of each stays."""
     groups = near.near_duplicates(documents(spark, folder), words=4, percent=80)
     return groups.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark item, whole or rephrased, with their likeness."""
+    return leaks.find_leaks(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))

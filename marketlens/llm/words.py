@@ -20,6 +20,7 @@ SLICE_BYTES = 1 << 20
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
+_BREAK = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -67,16 +68,17 @@ class Words:
 
     Text i is `data[bounds[i]:bounds[i + 1]]` and has the words `first[i]` up to
     `first[i + 1]`; word j is `data[starts[j]:ends[j]]`. A null text has no words.
+    With `lower`, A-Z are in lower case; with `plain`, words end at ASCII punctuation, too.
     """
 
-    def __init__(self, texts: pa.Array, lower: bool = False):
+    def __init__(self, texts: pa.Array, lower: bool = False, plain: bool = False):
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
         _, offsets, data = texts.buffers()
         bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
         data = np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]] if data else np.zeros(0, np.uint8)
         self.data = _LOWER[data] if lower else data
         self.bounds = bounds - bounds[0]
-        space = _SPACE[self.data]
+        space = (_BREAK if plain else _SPACE)[self.data]
         edge = np.ones(len(data) + 1, bool)  # whether a word can't go on from the byte before
         edge[1:-1] = space[:-1]
         edge[self.bounds] = True
