@@ -12,7 +12,7 @@ sentence.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from marketlens.llm.sums import array_sum
 from marketlens.llm.words import Words, slices
 
 
@@ -68,35 +69,14 @@ class Passages:
         return self.run[heads], np.add.reduceat(places[self.term], heads) if len(heads) else places[:0]
 
 
-def add_up(partial: DataFrame) -> np.ndarray:
-    """Sum of equally long arrays of doubles, one in each row of `data`; in two steps, so that no task adds up all."""
+def _over(docs: DataFrame, size: int, space: Space, step: Callable[[Passages], np.ndarray], length: int) -> np.ndarray:
+    """Sum of what `step` makes of all passages."""
 
-    def total(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = None
-        for part in parts:
-            for data in part["data"].to_pylist():
-                values = np.frombuffer(data)
-                found = values if found is None else found + values
-        if found is not None:
-            yield pa.RecordBatch.from_arrays([pa.array([found.tobytes()])], ["data"])
-
-    rows = partial.repartition(16).mapInArrow(total, "data binary").collect()
-    return np.sum([np.frombuffer(row.data) for row in rows], axis=0)
-
-
-def _over(docs: DataFrame, size: int, space: Space, step) -> DataFrame:
-    """One row for each task: the sum of what `step` makes of its passages."""
-
-    def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = None
-        for part in parts:
-            for start, stop in slices(part["text"]):
-                found = step(Passages(part["text"].slice(start, stop - start), size, space))
-                total = found if total is None else total + found
-        if total is not None:
-            yield pa.RecordBatch.from_arrays([pa.array([total.astype(np.float64).tobytes()])], ["data"])
+    def run(part: pa.RecordBatch) -> np.ndarray:
+        texts = part["text"]
+        return sum((step(Passages(texts.slice(a, b - a), size, space)) for a, b in slices(texts)), np.zeros(length))
 
-    return docs.select("text").mapInArrow(run, "data binary")
+    return array_sum(docs.select("text"), run, length)
 
 
 def latent_space(docs: DataFrame, items: pa.Array, size: int, dims: int, most: float, seed: int = 7) -> Space:
@@ -116,8 +96,7 @@ def latent_space(docs: DataFrame, items: pa.Array, size: int, dims: int, most: f
         pairs = np.unique(passages.run * len(terms) + passages.term)
         return np.append(len(passages.starts), np.bincount(pairs % len(terms), minlength=len(terms)))
 
-    counts = add_up(_over(docs, size, space, holding)) if len(terms) else np.ones(1)
-    counts = counts if counts.ndim else np.zeros(len(terms) + 1)  # a corpus without rows
+    counts = _over(docs, size, space, holding, 1 + len(terms))
     passages, held = max(1.0, counts[0]), counts[1:]
     common = held > most * passages
     for first, last in zip(own.first[:-1], own.first[1:]):
@@ -140,11 +119,10 @@ def latent_space(docs: DataFrame, items: pa.Array, size: int, dims: int, most: f
         if len(heads):
             rows = sums[np.searchsorted(runs, passages.run[order])]
             out[back[passages.term[order][heads]]] = np.add.reduceat(rows, heads)
-        return out
+        return out.ravel()
 
-    corpus = add_up(_over(docs, size, told, sketch))
-    corpus = corpus.reshape(len(terms), width) if corpus.ndim else np.zeros((len(terms), width))
-    benchmark = sketch(Passages(items, 1 << 30, told))
+    both = _over(docs, size, told, sketch, len(terms) * width), sketch(Passages(items, 1 << 30, told))
+    corpus, benchmark = (sums.reshape(len(terms), width) for sums in both)
     share = max(1.0, float(held @ weight**2) / max(1e-9, float((weight[np.searchsorted(terms, words)] ** 2).sum())))
     image = weight[:, None] * (corpus + share * benchmark)
     # One-pass (Nystrom) decomposition: the image and the probe are enough to find the singular vectors.

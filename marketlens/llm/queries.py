@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import bpe, leaks, lines, near, passages, quality, secrets
+from marketlens.llm import bpe, language, leaks, lines, near, passages, quality, secrets
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,3 +83,12 @@ def near_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a benchmark item, whole or rephrased, with their likeness."""
     return leaks.find_leaks(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def language_id(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every text, learnt from three quarters of the documents; the rest is held out."""
+    docs = documents(spark, folder)
+    part = F.pmod(F.crc32(docs["doc_id"].cast("string")), F.lit(4))
+    model = language.learn_languages(docs.where(part != 2))
+    held_out = F.coalesce(part == 2, F.lit(False))
+    return language.tell_language(docs.select("doc_id", held_out.alias("held_out"), "text"), model)
