@@ -107,7 +107,7 @@ def star_edges(spark: SparkSession, nodes: DataFrame) -> DataFrame:
     """Candidate pairs (node, center) from rows (node, bands): each bucket's members with its center."""
     keys = nodes.select(F.explode("bands").alias("key"), "node")
     shared = keys.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
-    members = _stored(spark, keys.join(shared, "key"), "near-members")
+    members = _stored(spark, keys.join(shared.hint("merge"), "key"), "near-members")
     ties = members.groupBy("node").agg(F.sum("size").alias("ties"))
     centers = members.join(ties, "node").groupBy("key").agg(F.max(F.struct("ties", "node")).alias("top"))
     edges = members.join(centers.select("key", F.col("top.node").alias("center")), "key").where("node != center")
@@ -118,7 +118,7 @@ def confirmed(spark: SparkSession, edges: DataFrame, sets: DataFrame, words: int
     """The edges whose full sets share at least `percent` of their union."""
     edges = _stored(spark, edges, "near-edges")
     wanted = edges.select("node").union(edges.select("center")).distinct()
-    texts = sets.select("node", "packed").join(wanted, "node", "left_semi").groupBy("node").agg(F.any_value("packed").alias("packed"))
+    texts = sets.select("node", "packed").join(wanted.hint("merge"), "node", "left_semi").groupBy("node").agg(F.any_value("packed").alias("packed"))
     texts = _stored(spark, texts, "near-texts")
     # A star is a run of rows, its center first; a large one becomes several with the same center.
     stars = edges.groupBy("center").agg(F.ceil(F.count("*") / STAR_PART).cast("int").alias("parts"))
@@ -190,7 +190,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, bands: i
     roots = components(spark, edges)
     known = ids.join(roots, ids["first_id"] == roots["id"], "left").select("node", F.coalesce("root", "first_id").alias("root"))
     component = F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("root"))
-    out = sets.select("doc_id", "text_tag", "n_shingles", "node").join(known, "node", "left")
+    out = sets.select("doc_id", "text_tag", "n_shingles", "node").join(known.hint("merge"), "node", "left")
     return out.select("doc_id", "text_tag", "n_shingles", component.alias("component_id")).withColumn(
         "kept", F.col("doc_id").eqNullSafe(F.col("component_id"))
     )
