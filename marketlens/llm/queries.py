@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import bpe, language, leaks, lines, near, passages, quality, secrets
+from marketlens.llm import bpe, language, leaks, lines, near, passages, personal, quality, secrets
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,3 +92,8 @@ def language_id(spark: SparkSession, folder: str) -> DataFrame:
     model = language.learn_languages(docs.where(part != 2))
     held_out = F.coalesce(part == 2, F.lit(False))
     return language.tell_language(docs.select("doc_id", held_out.alias("held_out"), "text"), model)
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in each document: counts by kind, a digest of the places found by pattern, and all places."""
+    return span_digests(personal.find_personal_data(documents(spark, folder)), "found", ("email", "ip", "card", "phone"))
