@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import bpe, language, leaks, lines, near, passages, personal, quality, secrets
+from marketlens.llm import bpe, language, leaks, lines, near, passages, personal, quality, secrets, weak
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,3 +97,9 @@ def language_id(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in each document: counts by kind, a digest of the places found by pattern, and all places."""
     return span_digests(personal.find_personal_data(documents(spark, folder)), "found", ("email", "ip", "card", "phone"))
+
+
+def quality_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """The chance that each text is good, learnt from heuristics' votes on all texts."""
+    docs = documents(spark, folder)
+    return weak.score_quality(docs, weak.learn_quality(docs))
