@@ -136,7 +136,7 @@ def density(df: DataFrame, value: str, points: int = 101) -> DataFrame:
     """Gaussian kernel density with Scott's bandwidth h = s * n^(-1/5) on an even grid of
     `points` values from min to max. Values are pre-aggregated to (value, count), each
     distinct value contributes one kernel per grid point, and the per-point sums are
-    combined map-side."""
+    combined map-side. The density is NULL if all values are equal."""
     v = F.col(value).cast("double")
     data = df.where(v.isNotNull()).select(v.alias("_v"))
     st = data.agg(
@@ -155,14 +155,14 @@ def density(df: DataFrame, value: str, points: int = 101) -> DataFrame:
     counted = data.groupBy("_v").agg(F.count(F.lit(1)).alias("_c"))
     j = _attach(counted, st, ())
     kern = F.transform(
-        "_grid", lambda g: F.col("_c") * F.exp(-F.pow((g - F.col("_v")) / F.col("_h"), 2) / 2)
+        "_grid", lambda g: F.col("_c") * F.exp(-F.pow(F.try_divide(g - F.col("_v"), F.col("_h")), 2) / 2)
     )
     summed = j.select(F.posexplode(kern).alias("grid_index", "_k")).groupBy("grid_index").agg(F.sum("_k").alias("_sum"))
     out = _attach(summed, st.select("_n", "_h", "_grid"), ())
     return out.select(
         F.col("grid_index").cast("int").alias("grid_index"),
         F.element_at("_grid", F.col("grid_index") + 1).alias("grid_value"),
-        (F.col("_sum") / (F.col("_n") * F.col("_h") * F.lit(SQRT_2PI))).alias("density"),
+        F.try_divide(F.col("_sum"), F.col("_n") * F.col("_h") * F.lit(SQRT_2PI)).alias("density"),
     )
 
 
@@ -193,12 +193,12 @@ def _t_two_sided_p(t: Column, df_: Column) -> Column:
 
 def point_biserial(df: DataFrame, flag: str, value: str) -> DataFrame:
     """Pearson r of a 0/1 flag with a value, t statistic with n-2 degrees of freedom,
-    two-sided p-value and significance at 0.05."""
+    two-sided p-value and significance at 0.05; r is NULL if either is constant."""
     f = F.col(flag).cast("double")
     x = F.col(value).cast("double")
-    r = df.agg(F.count(F.lit(1)).alias("n"), F.corr(f, x).alias("r"))
+    r = df.agg(F.count(F.lit(1)).alias("n"), F.try_divide(F.covar_pop(f, x), F.stddev_pop(f) * F.stddev_pop(x)).alias("r"))
     dfree = (F.col("n") - 2).cast("double")
-    t = F.col("r") * F.sqrt(dfree / (1 - F.col("r") * F.col("r")))
+    t = F.col("r") * F.sqrt(F.try_divide(dfree, F.greatest(1 - F.col("r") * F.col("r"), F.lit(0.0))))
     out = r.withColumn("t_stat", t)
     p = F.when(F.col("t_stat").isNotNull() & (dfree > 0), _t_two_sided_p(F.col("t_stat"), dfree))
     out = out.withColumn("p_value", p)
@@ -207,7 +207,7 @@ def point_biserial(df: DataFrame, flag: str, value: str) -> DataFrame:
 
 def kruskal_wallis(df: DataFrame, group: str, value: str) -> DataFrame:
     """Tie-corrected Kruskal-Wallis H across groups with its chi-square p-value.
-    Mid-ranks come from the ordered scan of distinct values with their counts."""
+    H is NULL if all values are tied. Mid-ranks come from the ordered scan of distinct values with their counts."""
     v = F.col(value).cast("double")
     gv = df.where(v.isNotNull()).groupBy(group, v.alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
     per_value = gv.groupBy("_v").agg(F.sum("_c").alias("_t"))
@@ -229,7 +229,7 @@ def kruskal_wallis(df: DataFrame, group: str, value: str) -> DataFrame:
     out = _attach(stat, ties, ())
     nn = F.col("n").cast("double")
     h0 = 12.0 / (nn * (nn + 1)) * F.col("_s") - 3 * (nn + 1)
-    h = h0 / (1 - F.col("_tie") / (F.pow(nn, 3) - nn))
+    h = F.try_divide(h0, 1 - F.try_divide(F.col("_tie"), F.pow(nn, 3) - nn))
     out = out.withColumn("h_stat", h).withColumn("df", (F.col("groups") - 1).cast("long"))
     p = F.when(
         (F.col("df") > 0) & F.col("h_stat").isNotNull(),

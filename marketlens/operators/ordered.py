@@ -1,13 +1,11 @@
 """Ordered scan: exact ranks, running sums and percentiles without a single-task window.
 
 A window with `orderBy` and no (or a skewed) `partitionBy` sends every row of
-a partition key to one task. Here the rows are first cut into value ranges
-(buckets) whose boundaries come from an approximate quantile sketch of the
-leading sort column. Each (group, bucket) is windowed on its own, and a small
-table of bucket totals, prefix-summed per group, supplies the offset of every
-bucket. Boundaries only affect balance, so positions and running sums stay
-exact. Heavy ties should be pre-aggregated to (value, weight) rows first, which
-every caller here does where ties are possible.
+a partition key to one task. Here the rows are first cut into ranges of the whole
+sort key (buckets), so rows that tie on its first column are spread, too, and
+stored once. Each (group, bucket) is windowed on its own, and a small table of
+bucket totals, prefix-summed per group, supplies the offset of every bucket.
+Boundaries only affect balance, so positions and running sums stay exact.
 """
 
 from __future__ import annotations
@@ -17,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.sources.warehouse import new_location
+
 BEFORE = "_before"
 TOTAL = "_total"
 
@@ -29,25 +29,6 @@ def default_buckets(df: DataFrame) -> int:
     return max(1, 2 * df.sparkSession.sparkContext.defaultParallelism)
 
 
-def _bucket_column(df: DataFrame, lead: str, ascending: bool, buckets: int) -> Column:
-    """Range bucket of the leading sort column, monotone in the sort order."""
-    if buckets <= 1:
-        return F.lit(0)
-    probs = [i / buckets for i in range(1, buckets)]
-    edges = df.select(F.col(lead).cast("double").alias("v")).approxQuantile("v", probs, 1.0 / (4 * buckets))
-    edges = sorted(set(e for e in edges if e is not None))
-    if not edges:
-        return F.lit(0)
-    arr = F.array(*[F.lit(float(e)) for e in edges])
-    v = F.col(lead).cast("double")
-    below = F.size(F.filter(arr, lambda e: e < v))
-    # NULLs sort first ascending and last descending, matching _order_cols.
-    b = F.when(v.isNull(), F.lit(-1)).otherwise(below)
-    if not ascending:
-        b = F.when(v.isNull(), F.lit(len(edges) + 1)).otherwise(F.lit(len(edges)) - below)
-    return b
-
-
 def positions(
     df: DataFrame,
     order: Sequence[tuple[str, bool]],
@@ -66,8 +47,10 @@ def positions(
     w_col = F.col(weight) if weight else F.lit(1).cast("long")
     data = df.withColumn("_w", w_col.cast("long"))
     nb = default_buckets(df) if buckets is None else buckets
-    lead, lead_asc = order[0]
-    data = data.withColumn("_b", _bucket_column(data, lead, lead_asc, nb))
+    ranged = data.repartitionByRange(nb, *group, *_order_cols(order)).withColumn("_b", F.spark_partition_id())
+    path = new_location(df.sparkSession, "ordered-scan")
+    ranged.write.parquet(path)
+    data = df.sparkSession.read.schema(ranged.schema).parquet(path)
     within = Window.partitionBy(*group, "_b").orderBy(*_order_cols(order)).rowsBetween(
         Window.unboundedPreceding, -1
     )

@@ -57,7 +57,7 @@ def monthly_gmv(spark: SparkSession, source) -> DataFrame:
             F.countDistinct("order_id").alias("order_count"),
             F.coalesce(F.sum("price"), dec(0, 20)).alias("total_sales"),
             F.coalesce(F.sum("freight_value"), dec(0, 20)).alias("total_freight_value"),
-            F.coalesce(F.sum(item_gmv()), dec(0, 21)).alias("total_gmv"),
+            F.coalesce(F.sum(F.coalesce("price", dec(0, 10)) + F.coalesce("freight_value", dec(0, 10))), dec(0, 21)).alias("total_gmv"),
         )
         .orderBy("month")
     )
@@ -68,7 +68,7 @@ SELECT CAST(date_trunc('month', o.order_purchase_timestamp) AS DATE) AS month,
        count(DISTINCT o.order_id) AS order_count,
        CAST(coalesce(sum(i.price), 0) AS DECIMAL(20,2)) AS total_sales,
        CAST(coalesce(sum(i.freight_value), 0) AS DECIMAL(20,2)) AS total_freight_value,
-       CAST(coalesce(sum(i.price + i.freight_value), 0) AS DECIMAL(21,2)) AS total_gmv
+       CAST(coalesce(sum(i.price), 0) + coalesce(sum(i.freight_value), 0) AS DECIMAL(21,2)) AS total_gmv
 FROM s_order_headers o LEFT JOIN s_order_items i ON o.order_id = i.order_id
 GROUP BY 1 ORDER BY 1
 """

@@ -126,7 +126,6 @@ SPECS: dict[str, TableSpec] = {
     "order_reviews": TableSpec(
         "order_reviews",
         key=("review_id",),
-        cluster=("order_id",),
         not_null=("order_id", "review_score"),
         max_length={"review_id": 32, "order_id": 32, "review_comment_title": 200, "review_comment_message": 400},
         references=(("order_id", "order_headers", "order_id"),),

@@ -114,11 +114,9 @@ def run_streaming_daily_kpis(spark: SparkSession, source, inbox: str, kpi_dir: s
             store = f"{base}/_kept/{name}"
             seen = read_appended(spark, store)
             fresh = rows if seen is None else rows.join(seen.select(*key), key, "left_anti")
-            fresh = fresh.drop(POS_FILE, POS_ROW)
-            staged = fresh.persist()
-            append_batch(staged, store)
-            new[name] = read_appended(spark, store).join(staged.select(*key), key, "left_semi")
-            staged.unpersist()
+            append_batch(fresh.drop(POS_FILE, POS_ROW), store)
+            # All rows of the drops count, also those stored by a run that stopped before it revised their days.
+            new[name] = read_appended(spark, store).join(rows.select(*key), key, "left_semi")
         orders = read_appended(spark, f"{base}/_kept/order_headers")
         payments = read_appended(spark, f"{base}/_kept/order_payments")
         if orders is None:

@@ -102,3 +102,33 @@ def test_rule_violations_count_padded_zips(spark):
     assert got[("customer_zip_code_prefix", "not_null")] == 1
     assert got[("customer_state", "state_pattern")] == 1
     assert got[("customer_city", "max_length")] == 1
+
+
+@pytest.mark.parametrize("stop_after", ["order_headers", "order_items", "order_payments"])
+def test_stopped_load_resumes_to_the_same_rows(spark, odd, tmp_path_factory, monkeypatch, clean_load, stop_after):
+    """A load that dies after one table and is run again stores and reports what an undisturbed one does."""
+    warehouse = str(tmp_path_factory.mktemp("stopped") / "w")
+    write = ingest.append_batch
+
+    def failing(rows, path):
+        write(rows, path)
+        if path.endswith(stop_after):
+            raise RuntimeError("stopped")
+
+    monkeypatch.setattr(ingest, "append_batch", failing)
+    with pytest.raises(RuntimeError, match="stopped"):
+        ingest.daily_order_load(spark, odd, warehouse)
+    monkeypatch.setattr(ingest, "append_batch", write)
+    audit = ingest.daily_order_load(spark, odd, warehouse)
+    expected, expected_audit = clean_load
+    assert sorted(map(str, audit.collect())) == expected_audit
+    for name in ingest.ORDER_TABLES:
+        assert sorted(map(str, read_appended(spark, f"{warehouse}/{name}").collect())) == expected[name]
+
+
+@pytest.fixture(scope="module")
+def clean_load(spark, odd, tmp_path_factory):
+    warehouse = str(tmp_path_factory.mktemp("clean") / "w")
+    audit = sorted(map(str, ingest.daily_order_load(spark, odd, warehouse).collect()))
+    stored = {n: sorted(map(str, read_appended(spark, f"{warehouse}/{n}").collect())) for n in ingest.ORDER_TABLES}
+    return stored, audit
