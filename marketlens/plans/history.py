@@ -1,4 +1,8 @@
-"""How orders, payments and reviews develop: status shares by month, review trends, unmatched payments, order versions."""
+"""How orders, payments and reviews develop over time.
+
+Status shares by month, review trends of sellers, payments that match no items, and
+the versions an order went through.
+"""
 
 from __future__ import annotations
 
@@ -17,9 +21,13 @@ def order_status_summary_history(spark: SparkSession, source) -> DataFrame:
         F.count(F.lit(1)).alias("number_of_orders")
     )
     total = F.sum("number_of_orders").over(Window.partitionBy("month"))
-    share = F.round(F.col("number_of_orders") * 100.0 / total, 6)
+    share = F.round(F.col("number_of_orders") * 100.0 / total, 6).cast("double")
     return counts.select(
-        "month", "order_status", "number_of_orders", total.alias("total_orders"), share.cast("double").alias("percentage_of_total")
+        "month",
+        "order_status",
+        "number_of_orders",
+        total.alias("total_orders"),
+        share.alias("percentage_of_total"),
     )
 
 
@@ -73,11 +81,14 @@ def payment_reconciliation(spark: SparkSession, source) -> DataFrame:
     """Orders whose payments don't add up to the value of their items, with both totals."""
     t = Tables.of(spark, source)
     value = F.coalesce("price", dec(0, 10)) + F.coalesce("freight_value", dec(0, 10))
-    items = t.order_items.groupBy("order_id").agg(F.count(F.lit(1)).alias("item_rows"), F.sum(value).alias("item_total"))
+    items = t.order_items.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("item_rows"), F.sum(value).alias("item_total")
+    )
     payments = t.order_payments.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("payment_rows"), F.sum("payment_value").alias("paid_total")
     )
-    orders = t.order_headers.select("order_id", "order_status").join(items, "order_id", "left").join(payments, "order_id", "left")
+    orders = t.order_headers.select("order_id", "order_status")
+    orders = orders.join(items, "order_id", "left").join(payments, "order_id", "left")
     totals = [F.coalesce(c, dec(0)).cast("decimal(20,2)").alias(c) for c in ("item_total", "paid_total")]
     rows = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("item_rows", "payment_rows")]
     difference = (F.col("paid_total") - F.col("item_total")).cast("decimal(20,2)")
@@ -86,7 +97,8 @@ def payment_reconciliation(spark: SparkSession, source) -> DataFrame:
 
 
 PAYMENT_RECONCILIATION_SQL = stored("order_headers", "order_items", "order_payments") + """
-, i AS (SELECT order_id, count(*) AS n, sum(coalesce(price, 0) + coalesce(freight_value, 0)) AS v FROM s_order_items GROUP BY 1),
+, i AS (SELECT order_id, count(*) AS n, sum(coalesce(price, 0) + coalesce(freight_value, 0)) AS v
+        FROM s_order_items GROUP BY 1),
 p AS (SELECT order_id, count(*) AS n, sum(payment_value) AS v FROM s_order_payments GROUP BY 1)
 SELECT o.order_id, o.order_status, coalesce(i.n, 0) AS item_rows, coalesce(p.n, 0) AS payment_rows,
        CAST(coalesce(i.v, 0) AS DECIMAL(20,2)) AS item_total, CAST(coalesce(p.v, 0) AS DECIMAL(20,2)) AS paid_total,
@@ -125,7 +137,8 @@ def order_version_history(spark: SparkSession, source) -> DataFrame:
 
 ORDER_VERSION_HISTORY_SQL = """
 WITH r AS (SELECT *, row_number() OVER () AS p FROM order_headers),
-d AS (SELECT * EXCLUDE (p, n) FROM (SELECT *, row_number() OVER (PARTITION BY order_id, batch_date ORDER BY p) AS n FROM r) WHERE n = 1),
+d AS (SELECT * EXCLUDE (p, n)
+      FROM (SELECT *, row_number() OVER (PARTITION BY order_id, batch_date ORDER BY p) AS n FROM r) WHERE n = 1),
 s AS (SELECT *, row(customer_id, order_status, order_purchase_timestamp, order_approved_at, order_delivered_carrier_date,
                     order_delivered_customer_date, order_estimated_delivery_date) AS state FROM d),
 v AS (SELECT * FROM (SELECT *, lag(state) OVER w AS before, row_number() OVER w AS k FROM s

@@ -40,9 +40,13 @@ def read_csv(spark: SparkSession, files: dict[str, str], declared: T.StructType)
         names = [name.strip('"') for name in header.rstrip("\r").split(",")]
         schema = T.StructType([T.StructField(name, T.StringType()) for name in names])
         rows = spark.read.csv(paths, schema=schema, header=True, multiLine=True, escape='"')
-        rows = rows.select("*", F.col("_metadata.file_path").alias(POS_FILE), F.monotonically_increasing_id().alias(POS_ROW))
+        position = F.monotonically_increasing_id().alias(POS_ROW)
+        rows = rows.select("*", F.col("_metadata.file_path").alias(POS_FILE), position)
         missing = [f.name for f in declared if f.name not in names]
-        cells = {f.name: F.nullif(F.col(f.name), F.lit("")) if f.name in names else F.lit(None).cast("string") for f in declared}
+        cells = {
+            f.name: F.nullif(F.col(f.name), F.lit("")) if f.name in names else F.lit(None).cast("string")
+            for f in declared
+        }
         typed = {f.name: cells[f.name].try_cast(f.dataType) for f in declared}
         bad = reduce(lambda a, b: a + b, [(cells[c].isNotNull() & typed[c].isNull()).cast("int") for c in cells])
         frames.append(
@@ -58,7 +62,9 @@ def read_csv(spark: SparkSession, files: dict[str, str], declared: T.StructType)
     return reduce(DataFrame.unionByName, frames)
 
 
-def run_csv_drop_stream(spark: SparkSession, source, inbox: str, warehouse: str, archive: str, checkpoint: str) -> DataFrame:
+def run_csv_drop_stream(
+    spark: SparkSession, source, inbox: str, warehouse: str, archive: str, checkpoint: str
+) -> DataFrame:
     """Load every new file of the inbox; stops when all are processed. One row per file so far.
 
     `source` has the customers, products and sellers that orders and items refer to, and
@@ -82,7 +88,9 @@ def run_csv_drop_stream(spark: SparkSession, source, inbox: str, warehouse: str,
             read_csv(spark, own, declared).write.parquet(path)
             rows = spark.read.parquet(path)
             check = rows.groupBy("batch_date").agg(
-                F.count(F.lit(1)).alias("rows_read"), F.max("_missing").alias("missing_columns"), F.sum("_bad").alias("bad_values")
+                F.count(F.lit(1)).alias("rows_read"),
+                F.max("_missing").alias("missing_columns"),
+                F.sum("_bad").alias("bad_values"),
             )
             checks.append(check.select(F.lit(name).alias("table_name"), "*"))
             fit = check.where("missing_columns is null and bad_values = 0").select("batch_date")
