@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from marketlens.llm.sums import array_sum
-from marketlens.llm.words import Words, slices
+from marketlens.llm.words import SLICE_BYTES, Words, slices
 
 
 @dataclass
@@ -50,8 +50,9 @@ class Passages:
 
     hashes: np.ndarray
     first: np.ndarray  # first run of each text
-    run: np.ndarray  # run of each known word
-    term: np.ndarray
+    at: np.ndarray  # places of the known words
+    run: np.ndarray  # their runs
+    term: np.ndarray  # and their terms
     starts: np.ndarray  # first word of each run
 
     def __init__(self, texts: pa.Array, size: int, space: Space):
@@ -60,8 +61,8 @@ class Passages:
         self.first = np.append(0, np.cumsum(-(-words.counts() // size)))
         text = np.repeat(np.arange(len(texts)), np.diff(self.first))
         self.text, self.starts = text, words.first[text] + (np.arange(len(text)) - self.first[text]) * size
-        at, self.term = space.find(self.hashes)
-        self.run = np.searchsorted(self.starts, at, side="right") - 1
+        self.at, self.term = space.find(self.hashes)
+        self.run = np.searchsorted(self.starts, self.at, side="right") - 1
 
     def sums(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The runs that have known terms, and the sum of those terms' places in each."""
@@ -74,7 +75,7 @@ def _over(docs: DataFrame, size: int, space: Space, step: Callable[[Passages], n
 
     def run(part: pa.RecordBatch) -> np.ndarray:
         texts = part["text"]
-        return sum((step(Passages(texts.slice(a, b - a), size, space)) for a, b in slices(texts)), np.zeros(length))
+        return sum((step(Passages(texts.slice(a, b - a), size, space)) for a, b in slices(texts, SLICE_BYTES * 3 // 2)), np.zeros(length))
 
     return array_sum(docs.select("text"), run, length)
 
@@ -163,7 +164,7 @@ def find_leaks(
     rephrased: float = 0.5,
     size: int = 20,
     dims: int = 200,
-    most: float = 0.02,
+    most: float = 0.01,
     block: int = 200,
 ) -> DataFrame:
     """Pairs of a document and a benchmark item that it holds: (doc_id, item_id, cosine, overlap).
@@ -197,15 +198,16 @@ def _search(docs, rows, schema, cosine, verbatim, rephrased, size, dims, most) -
     targets[items.text[runs]] = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
     ids = pa.array([row.item_id for row in rows])
     telling = [item[space.find(item)[0]] for item in words]
+    terms = [space.find(item)[1].tolist() for item in words]
     answers = [item[space.find(item)[0]] if len(space.find(item)[0]) else item for item in answers]
-    shared = docs.sparkSession.sparkContext.broadcast((space, targets, words, telling, answers))
+    shared = docs.sparkSession.sparkContext.broadcast((space, targets, terms, words, telling, answers))
 
     def overlap(item: int, text: np.ndarray) -> float:
-        share, told, answer = (common_words(x[item], text) / max(1, len(x[item])) for x in shared.value[2:])
+        share, told, answer = (common_words(x[item], text) / max(1, len(x[item])) for x in shared.value[3:])
         return share if min(share, told) >= rephrased and (share >= verbatim or answer >= rephrased) else 0.0
 
     def compare(texts: pa.Array) -> Iterator[tuple[int, int, float, float]]:
-        space, targets, words = shared.value[:3]
+        space, targets, terms, words = shared.value[:4]
         passages = Passages(texts, size, space)
         runs, sums = passages.sums(space.places)
         if not len(runs):
@@ -220,6 +222,9 @@ def _search(docs, rows, schema, cosine, verbatim, rephrased, size, dims, most) -
         for row, item in zip(*np.nonzero(near >= cosine)):
             text, start, reach = passages.text[runs[row]], passages.starts[runs[row]], len(words[item])
             around = slice(max(passages.words[text], start - reach), min(passages.words[text + 1], start + 2 * size + reach))
+            known = set(passages.term[slice(*np.searchsorted(passages.at, (around.start, around.stop)))].tolist())
+            if sum(term in known for term in terms[item]) < rephrased * len(terms[item]):
+                continue  # too few telling terms, in whatever order
             if share := overlap(item, passages.hashes[around]):
                 key = (int(text), int(item))
                 best[key] = max(best.get(key, (0.0, 0.0)), (share, float(near[row, item])))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 def array_sum(rows: DataFrame, step: Callable[[pa.RecordBatch], np.ndarray | None], size: int) -> np.ndarray:
     """Add up what `step` makes of each batch of rows: `size` numbers, or nothing.
 
-    Every task sends one array; sixteen tasks add those up before the last sum.
+    Every task sends one array; 64 tasks add those up, and four tasks what these send, before the last sum.
     """
 
     def first(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -21,8 +21,10 @@ def array_sum(rows: DataFrame, step: Callable[[pa.RecordBatch], np.ndarray | Non
     def second(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _total(np.frombuffer(data) for part in parts for data in part["data"].to_pylist())
 
-    sums = rows.mapInArrow(first, "data binary").repartition(16).mapInArrow(second, "data binary").collect()
-    return np.sum([np.zeros(size), *(np.frombuffer(row.data) for row in sums)], axis=0)
+    sums = rows.mapInArrow(first, "data binary")
+    for tasks in (64, 4):
+        sums = sums.repartition(tasks).mapInArrow(second, "data binary")
+    return np.sum([np.zeros(size), *(np.frombuffer(row.data) for row in sums.collect())], axis=0)
 
 
 def _total(arrays: Iterator[np.ndarray | None]) -> Iterator[pa.RecordBatch]:
