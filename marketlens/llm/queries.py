@@ -6,12 +6,14 @@ operator to the whole table and returns compact figures and digests per document
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import bpe, language, leaks, lines, near, passages, personal, quality, secrets, weak
+from marketlens.llm import bpe, codes, language, leaks, lines, near, passages, personal, quality, resample, secrets, toxicity, weak
+from marketlens.sources.warehouse import new_location
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,3 +105,32 @@ def quality_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """The chance that each text is good, learnt from heuristics' votes on all texts."""
     docs = documents(spark, folder)
     return weak.score_quality(docs, weak.learn_quality(docs))
+
+
+def toxic_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each text is toxic, learnt from the labels of four fifths of the documents; the rest is held out."""
+
+    def held_out(rows: DataFrame) -> Column:
+        return F.coalesce(F.pmod(F.crc32(rows["doc_id"].cast("string")), F.lit(5)) == 0, F.lit(False))
+
+    docs, labels = documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet")
+    scored = toxicity.score_toxicity(docs, toxicity.learn_toxicity(docs, labels.where(~held_out(labels))))
+    return scored.select("doc_id", held_out(scored).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """A code of 16 bytes for every embedding, its error, the errors of its label together, and a digest of the codebooks."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
+    books = codes.learn_codebooks(vectors)
+    path = new_location(spark, "vector-codes")
+    coded = codes.encode(vectors, books, keep=("vec_id", "label"))
+    coded.write.parquet(path)
+    numbers = ",".join(map(str, books.entries.ravel().tolist())) if books else ""
+    out = codes.add_group_total(spark.read.schema(coded.schema).parquet(path), "label", "error", "label_error")
+    digest = F.lit(hashlib.sha256(numbers.encode()).hexdigest())
+    return out.select("vec_id", "code", "error", "label_error", digest.alias("codebooks_sha256"))
+
+
+def benchmark_like_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document weighed by its likeness to the benchmark, and a tenth of the longer ones drawn by weight."""
+    return resample.resample(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
