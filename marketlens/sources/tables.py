@@ -202,6 +202,12 @@ class Tables:
     def of(cls, spark: SparkSession, source: "str | Tables") -> "Tables":
         return source if isinstance(source, Tables) else cls(spark, source)
 
+    def replaced(self, stored: dict[str, DataFrame]) -> "Tables":
+        """The same tables, but with the given stored rows."""
+        other = Tables(self.spark, self.root)
+        other._cache = {**self._cache, **stored}
+        return other
+
     def raw(self, name: str) -> DataFrame:
         return read_raw(self.spark, self.root, name)
 

@@ -10,6 +10,9 @@ that only becomes visible when complete:
 * an *append table* (warehouse tables) is a folder of committed batch folders;
   the table is the union of those batches. A failed batch leaves no `_SUCCESS`
   and is ignored, and rerunning it inserts only what is still missing.
+* a *release* is a folder with new versions of several tables. It counts once it
+  holds a marker file, which is created last, so readers never see tables of two
+  releases mixed.
 """
 
 from __future__ import annotations
@@ -97,6 +100,29 @@ def snapshot_exists(spark: SparkSession, table_dir: str) -> bool:
     return any(v.rstrip("/").split("/")[-1].startswith("v") for v in _committed_children(spark, table_dir))
 
 
+RELEASED = "_RELEASED"
+
+
+def release_folder(base: str) -> str:
+    """A new folder for the tables of a release; readers ignore it until it is published."""
+    return f"{base.rstrip('/')}/release-{_version_name()}"
+
+
+def publish_release(spark: SparkSession, folder: str) -> None:
+    """Let readers see a release whose tables are all written."""
+    fs, marker = _fs(spark, f"{folder}/{RELEASED}")
+    fs.create(marker, False).close()
+
+
+def newest_release(spark: SparkSession, base: str) -> str | None:
+    """The folder of the release published last, or None."""
+    fs, path = _fs(spark, base)
+    if not fs.exists(path):
+        return None
+    folders = sorted(st.getPath().toString() for st in fs.listStatus(path) if st.getPath().getName().startswith("release-"))
+    return next((f for f in reversed(folders) if fs.exists(_fs(spark, f"{f}/{RELEASED}")[1])), None)
+
+
 def append_batch(df: DataFrame, table_dir: str) -> None:
     """Append one committed batch folder to an append table."""
     df.write.mode("errorifexists").parquet(f"{table_dir.rstrip('/')}/batch-{_version_name()}")
