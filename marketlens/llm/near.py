@@ -6,8 +6,9 @@ from a filled one that its own number picks (optimal densification). Bands of th
 signature are bucket keys. In a bucket only the edges of a star are candidates: from
 its most connected member, which stands closest to the text that the others vary, to
 each of the rest. The full sets decide on every candidate, and the components of
-what remains are the groups. Equal sets are one node throughout, so exact copies cost
-nothing beyond their own row.
+what remains are the groups. Where a bucket still holds several groups, their members
+are compared in full, so that texts filled from one template find each other, too.
+Equal sets are one node throughout, so exact copies cost nothing beyond their own row.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ from marketlens.sources.warehouse import new_location
 
 #: Members of one star that are compared in one task; larger stars are shared out.
 STAR_PART = 2000
+#: Shingles in one part of a cluster that is compared in full.
+CLUSTER_PART = 500_000
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -103,11 +106,15 @@ def sketched(docs: DataFrame, words: int, bands: int, rows: int) -> DataFrame:
     return docs.select("doc_id", F.xxhash64("text").alias("text_tag"), "text").mapInArrow(sketch, schema)
 
 
-def star_edges(spark: SparkSession, nodes: DataFrame) -> DataFrame:
-    """Candidate pairs (node, center) from rows (node, bands): each bucket's members with its center."""
+def bucket_members(spark: SparkSession, nodes: DataFrame) -> DataFrame:
+    """Rows (key, node, size) of all buckets with two or more members, from rows (node, bands)."""
     keys = nodes.select(F.explode("bands").alias("key"), "node")
     shared = keys.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
-    members = _stored(spark, keys.join(shared.hint("merge"), "key"), "near-members")
+    return _stored(spark, keys.join(shared.hint("merge"), "key"), "near-members")
+
+
+def star_edges(members: DataFrame) -> DataFrame:
+    """Candidate pairs (node, center): each bucket's members with its center."""
     ties = members.groupBy("node").agg(F.sum("size").alias("ties"))
     centers = members.join(ties, "node").groupBy("key").agg(F.max(F.struct("ties", "node")).alias("top"))
     edges = members.join(centers.select("key", F.col("top.node").alias("center")), "key").where("node != center")
@@ -146,6 +153,84 @@ def confirmed(spark: SparkSession, edges: DataFrame, sets: DataFrame, words: int
     return rows.mapInArrow(compare, "node binary, center binary")
 
 
+def cross_links(spark: SparkSession, members: DataFrame, placed: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links (a, b) between groups that share a bucket, found by comparing all their members there.
+
+    `placed` has for each node its group so far (`root`) and its set size. A star misses a
+    link if neither end is close enough to the center. Buckets whose members are in one
+    group need no more work. The groups that meet in the others form clusters, and in each
+    cluster every set outside its largest group is compared with all sets of other groups.
+    Clusters are cut into parts of limited size, and each pair of parts is one task's work.
+    """
+    known = members.join(placed, "node")
+    met = known.where("size > 2").groupBy("key").agg(F.min("root").alias("b"), F.max("root").alias("top")).where("b != top").select("key", "b")
+    met = _stored(spark, known.join(met, "key").select("node", "root", "n_shingles", "b").distinct(), "near-meetings")
+    clusters = components(spark, met.select(F.col("root").alias("a"), "b")).toDF("root", "cluster")
+    inside = met.select("node", "root", "n_shingles").distinct().join(clusters, "root", "left").withColumn("cluster", F.coalesce("cluster", "root"))
+    inside = _stored(spark, inside, "near-clusters")
+    groups = inside.groupBy("cluster", "root").agg(F.sum("n_shingles").alias("size"))
+    plans = groups.groupBy("cluster").agg(F.max(F.struct("size", "root")).alias("main"), F.sum("size").alias("size")).select(
+        "cluster",
+        F.col("main.root").alias("main"),
+        F.ceil((F.col("size") - F.col("main.size")) / CLUSTER_PART).cast("int").alias("few"),
+        F.ceil(F.col("main.size") / CLUSTER_PART).cast("int").alias("many"),
+    )
+    # Parts 0 to few - 1 hold the smaller groups, the following ones the largest. A task (row, column) compares two parts.
+    of_main, place = F.col("root") == F.col("main"), F.xxhash64("node")
+    part = F.when(of_main, F.col("few") + F.pmod(place, F.col("many"))).otherwise(F.pmod(place, F.col("few"))).cast("int")
+    as_row = F.transform(F.sequence(part, F.col("few") + F.col("many") - 1), lambda j: F.struct(part.alias("row"), j.alias("column")))
+    as_column = F.transform(F.sequence(F.lit(0), F.least(part, F.col("few")) - 1), lambda i: F.struct(i.alias("row"), part.alias("column")))
+    none = F.array().cast("array<struct<row: int, column: int>>")
+    tasks = F.concat(F.when(of_main, none).otherwise(as_row), F.when(part == 0, none).otherwise(as_column))
+    texts = sets.select("node", "packed").join(inside.select("node").hint("merge"), "node", "left_semi").groupBy("node").agg(F.any_value("packed").alias("packed"))
+    spread = inside.join(plans, "cluster").select("cluster", "node", "root", part.alias("part"), F.explode(tasks).alias("task"))
+    rows = spread.join(texts, "node").select("cluster", "task.row", "task.column", (F.col("part") != F.col("task.row")).alias("across"), "root", "packed")
+    order = ["cluster", "row", "column"]
+
+    def compare(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpacker, task, held = zstandard.ZstdDecompressor(), None, []
+        for whole in parts:
+            for start in range(0, whole.num_rows, 500):
+                part = whole.slice(start, 500)
+                texts = pa.array([unpacker.decompress(t) for t in part["packed"].to_pylist()], pa.binary()).cast(pa.string())
+                names = zip(*(part[name].to_pylist() for name in order))
+                for name, across, root, shingles in zip(names, part["across"].to_pylist(), part["root"].to_pylist(), shingle_sets(texts, words)):
+                    if name != task:
+                        yield from _linked_groups(held, percent)
+                        task, held = name, []
+                    held.append((across, root, shingles))
+        yield from _linked_groups(held, percent)
+
+    kind = placed.schema["root"].dataType
+    return rows.repartition(*order).sortWithinPartitions(*order).mapInArrow(compare, T.StructType().add("a", kind).add("b", kind))
+
+
+def _linked_groups(sets: list[tuple[bool, object, np.ndarray]], percent: int) -> Iterator[pa.RecordBatch]:
+    """Pairs of groups with linked sets, of which one is from the task's row part (not `across`)."""
+    names = sorted({root for _, root, _ in sets})
+    if len(names) < 2:
+        return
+    number = {root: i for i, root in enumerate(names)}
+    roots = np.array([number[root] for _, root, _ in sets])
+    sizes = np.array([len(shingles) for _, _, shingles in sets])
+    shingles = np.concatenate([shingles for _, _, shingles in sets])
+    order = np.argsort(shingles, kind="stable")
+    shingles, owner = shingles[order], np.repeat(np.arange(len(sets)), sizes)[order]
+    found = set()
+    for root, (across, _, own) in zip(roots.tolist(), sets):
+        if across:
+            continue
+        first, last = np.searchsorted(shingles, own), np.searchsorted(shingles, own, side="right")
+        counts = last - first
+        at = np.arange(counts.sum()) + np.repeat(first - np.cumsum(counts) + counts, counts)
+        both = np.bincount(owner[at], minlength=len(sets))
+        linked = np.unique(roots[100 * both >= percent * (len(own) + sizes - both)])
+        found |= {(max(root, other), min(root, other)) for other in linked.tolist() if other != root}
+    if found:
+        a, b = zip(*sorted(found))
+        yield pa.RecordBatch.from_arrays([pa.array([names[i] for i in side]) for side in (a, b)], ["a", "b"])
+
+
 def components(spark: SparkSession, edges: DataFrame) -> DataFrame:
     """Rows (id, root) that give every end of the edges (a, b) the least id it is connected with.
 
@@ -182,13 +267,24 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, bands: i
     """
     spark = docs.sparkSession
     sets = _stored(spark, sketched(docs, words, bands, rows), "near-sets")
-    nodes = sets.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first_id"), F.any_value("bands").alias("bands"))
+    nodes = sets.where("node is not null").groupBy("node").agg(
+        F.min("doc_id").alias("first_id"), F.any_value("bands").alias("bands"), F.any_value("n_shingles").alias("n_shingles")
+    )
     nodes = _stored(spark, nodes, "near-nodes")
-    links = confirmed(spark, star_edges(spark, nodes.where("first_id is not null")), sets, words, percent)
-    ids = nodes.select("node", "first_id")
-    edges = links.join(ids.toDF("node", "a"), "node").join(ids.toDF("center", "b"), "center").select("a", "b")
+    members = bucket_members(spark, nodes.where("first_id is not null"))
+    links = confirmed(spark, star_edges(members), sets, words, percent)
+    ids = nodes.select("node", "first_id", "n_shingles")
+    names = ids.select("node", "first_id")
+    edges = links.join(names.toDF("node", "a"), "node").join(names.toDF("center", "b"), "center").select("a", "b")
+
+    def grouped(roots: DataFrame) -> DataFrame:
+        return ids.join(roots, ids["first_id"] == roots["id"], "left").select("node", F.coalesce("root", "first_id").alias("root"), "n_shingles")
+
     roots = components(spark, edges)
-    known = ids.join(roots, ids["first_id"] == roots["id"], "left").select("node", F.coalesce("root", "first_id").alias("root"))
+    missed = _stored(spark, cross_links(spark, members, grouped(roots), sets, words, percent), "near-missed")
+    if not missed.isEmpty():
+        roots = components(spark, roots.toDF("a", "b").union(missed))
+    known = grouped(roots).drop("n_shingles")
     component = F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("root"))
     out = sets.select("doc_id", "text_tag", "n_shingles", "node").join(known.hint("merge"), "node", "left")
     return out.select("doc_id", "text_tag", "n_shingles", component.alias("component_id")).withColumn(

@@ -43,6 +43,23 @@ def test_matches_all_pairs(spark, odd_docs):
     assert sorted((tuple(r) for r in got), key=str) == plain([tuple(r) for r in docs.collect()], 4, 80)
 
 
+def test_texts_from_one_template_find_each_other(spark, monkeypatch):
+    """Every ninth word takes one of four values, so each text has many relatives just below the limit."""
+    rng = np.random.default_rng(9)
+    values = rng.integers(0, 4, (1500, 12))
+    texts = [" ".join(f"v{slots[i // 9]}x{i}" if i % 9 == 8 and i < 108 else f"w{i}" for i in range(120)) for slots in values]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(6)
+    # A changed word is part of four shingles, of 117.
+    apart = 4 * (values[:, None] != values).sum(axis=2)
+    linked = 100 * (117 - apart) >= 80 * (117 + apart)
+    group = np.arange(len(values))
+    while (least := np.where(linked, group, len(values)).min(axis=1)).tolist() != group.tolist():
+        group = least
+    assert 200 < len(set(group.tolist())) < 1400
+    monkeypatch.setattr(near, "CLUSTER_PART", 50_000)
+    assert {r.doc_id: r.component_id for r in near.near_duplicates(docs, words=4).collect()} == dict(enumerate(group.tolist()))
+
+
 def test_one_of_each_group_stays(spark, odd_docs):
     out = near.drop_near_duplicates(odd_docs)
     assert out.columns == odd_docs.columns
