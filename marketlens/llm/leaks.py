@@ -3,8 +3,8 @@
 Items are taken in blocks. For each block, the corpus and the items are passages of
 TF-IDF weights over the items' telling terms, and a randomised singular value
 decomposition, summed up over all passages in one pass, gives the latent space. A
-second pass compares every passage with every item of the block by their cosine in
-that space. What comes near is compared word by word: the longest common subsequence
+second pass compares every passage with every item of the block, or with each piece of
+a long one, by their cosine in that space. What comes near is compared word by word: the longest common subsequence
 must hold most of the item, or half of it together with its answer, the item's last
 sentence.
 """
@@ -164,13 +164,13 @@ def find_leaks(
     rephrased: float = 0.5,
     size: int = 20,
     dims: int = 200,
-    most: float = 0.01,
+    most: float = 0.02,
     block: int = 200,
 ) -> DataFrame:
     """Pairs of a document and a benchmark item that it holds: (doc_id, item_id, cosine, overlap).
 
     `overlap` is the share of the item's words in the longest common subsequence with the
-    passage around the best hit. From `verbatim` on it is enough by itself; from
+    passage around the best hit; long items are sought in pieces, whose shares add up. From `verbatim` on it is enough by itself; from
     `rephrased` on, as much of the telling terms of the item's answer must be there. Items come in blocks of `block`,
     each with a latent space of `dims` dimensions. Null and empty texts match nothing;
     repeated documents and items are reported as often as they occur.
@@ -190,24 +190,29 @@ def _search(docs, rows, schema, cosine, verbatim, rephrased, size, dims, most) -
     texts = pa.array([row.text for row in rows])
     space = latent_space(docs, texts, 2 * size, dims, most)
     items = Passages(texts, 1 << 30, space)
-    words = np.split(items.hashes, items.words[1:-1])
+    # Items longer than three runs are sought in pieces, as passages of the corpus are short.
+    lengths = np.diff(items.words)
+    counts = np.maximum(1, -(-lengths // (3 * size)))
+    of_item = np.repeat(np.arange(len(rows)), counts)
+    number = np.arange(len(of_item)) - np.repeat(np.cumsum(counts) - counts, counts)
+    starts = items.words[of_item] + number * lengths[of_item] // counts[of_item]
+    pieces = np.split(items.hashes, starts[1:])
+    at = np.searchsorted(starts, items.at, side="right") - 1
+    heads = np.flatnonzero(np.diff(at, prepend=-1))
+    sums = np.add.reduceat(space.places[items.term], heads) if len(heads) else space.places[:0]
+    targets = np.zeros((len(pieces), space.places.shape[1]), np.float32)
+    targets[at[heads]] = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
+    ids = pa.array([row.item_id for row in rows])
+    found = [space.find(piece) for piece in pieces]
+    telling, terms = [piece[place] for piece, (place, _) in zip(pieces, found)], [term.tolist() for _, term in found]
     answers = Words(pa.array([answer_of(row.text) for row in rows]), lower=True, plain=True)
     answers = np.split(answers.hashes(), answers.first[1:-1])
-    targets = np.zeros((len(rows), space.places.shape[1]), np.float32)
-    runs, sums = items.sums(space.places)
-    targets[items.text[runs]] = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
-    ids = pa.array([row.item_id for row in rows])
-    telling = [item[space.find(item)[0]] for item in words]
-    terms = [space.find(item)[1].tolist() for item in words]
-    answers = [item[space.find(item)[0]] if len(space.find(item)[0]) else item for item in answers]
-    shared = docs.sparkSession.sparkContext.broadcast((space, targets, terms, words, telling, answers))
-
-    def overlap(item: int, text: np.ndarray) -> float:
-        share, told, answer = (common_words(x[item], text) / max(1, len(x[item])) for x in shared.value[3:])
-        return share if min(share, told) >= rephrased and (share >= verbatim or answer >= rephrased) else 0.0
+    answers = [answer[space.find(answer)[0]] if len(space.find(answer)[0]) else answer for answer in answers]
+    told = np.bincount(of_item, [len(words) for words in telling], len(rows))
+    shared = docs.sparkSession.sparkContext.broadcast((space, targets, terms, pieces, telling, answers))
 
     def compare(texts: pa.Array) -> Iterator[tuple[int, int, float, float]]:
-        space, targets, terms, words = shared.value[:4]
+        space, targets, terms, pieces, telling, answers = shared.value
         passages = Passages(texts, size, space)
         runs, sums = passages.sums(space.places)
         if not len(runs):
@@ -218,18 +223,29 @@ def _search(docs, rows, schema, cosine, verbatim, rephrased, size, dims, most) -
         joined[pairs] += sums[pairs + 1]
         joined /= np.maximum(np.linalg.norm(joined, axis=1, keepdims=True), 1e-9)
         near = joined @ targets.T
-        best: dict[tuple[int, int], tuple[float, float]] = {}
-        for row, item in zip(*np.nonzero(near >= cosine)):
-            text, start, reach = passages.text[runs[row]], passages.starts[runs[row]], len(words[item])
+        best: dict[tuple[int, int], dict[int, tuple[int, int, float, float]]] = {}
+        for row, piece in zip(*np.nonzero(near >= cosine)):
+            text, start, reach = passages.text[runs[row]], passages.starts[runs[row]], len(pieces[piece])
             around = slice(max(passages.words[text], start - reach), min(passages.words[text + 1], start + 2 * size + reach))
             known = set(passages.term[slice(*np.searchsorted(passages.at, (around.start, around.stop)))].tolist())
-            if sum(term in known for term in terms[item]) < rephrased * len(terms[item]):
+            if sum(term in known for term in terms[piece]) < rephrased * len(terms[piece]):
                 continue  # too few telling terms, in whatever order
-            if share := overlap(item, passages.hashes[around]):
-                key = (int(text), int(item))
-                best[key] = max(best.get(key, (0.0, 0.0)), (share, float(near[row, item])))
-        for (text, item), (share, cos) in best.items():
-            yield text, item, cos, share
+            words = passages.hashes[around]
+            held, telling_held = common_words(pieces[piece], words), common_words(telling[piece], words)
+            if held < rephrased * len(pieces[piece]) or telling_held < rephrased * len(telling[piece]):
+                continue
+            item = int(of_item[piece])
+            answer = common_words(answers[item], words) / max(1, len(answers[item]))
+            if counts[item] == 1 and held < verbatim * lengths[item] and answer < rephrased:
+                continue
+            hits = best.setdefault((int(text), item), {})
+            hits[piece] = max(hits.get(piece, (0, 0, 0.0, 0.0)), (held, telling_held, answer, float(near[row, piece])))
+        for (text, item), hits in best.items():
+            held, telling_held, answer, likeness = zip(*hits.values())
+            share = sum(held) / max(1, lengths[item])
+            enough = share >= verbatim or max(answer) >= rephrased
+            if enough and share >= rephrased and sum(telling_held) >= rephrased * told[item]:
+                yield text, item, max(likeness), share
 
     def search(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:

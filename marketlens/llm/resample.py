@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from marketlens.llm.sums import array_sum
 from marketlens.llm.words import SLICE_BYTES, Words, slices
 from marketlens.operators.ordered import BEFORE, positions
+from marketlens.sources.warehouse import new_location
 
 # The five primes of the xxhash64 algorithm.
 P1, P2, P3, P4, P5 = (
@@ -230,7 +231,9 @@ def resample(
     eligible = (F.col("n_words") >= least_words).cast("long")
     scored = weighed.withColumn("score", F.col("weight") + noise).withColumn("eligible", eligible)
     order = [("eligible", False), ("score", False), ("doc_id", True), ("weight", True), ("n_features", True)]
-    placed = positions(scored, order, sums=["eligible"])
+    path = new_location(docs.sparkSession, "resample-scores")  # ordering reads the rows twice
+    scored.write.parquet(path)
+    placed = positions(docs.sparkSession.read.schema(scored.schema).parquet(path), order, sums=["eligible"])
     drawn = F.col(BEFORE) < F.floor(F.col("_total_eligible") * percent / 100)
     rank = F.when(drawn, F.col(BEFORE) + 1)
     return placed.select("doc_id", "n_features", "weight", "score", rank.alias("rank"))

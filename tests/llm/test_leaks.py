@@ -41,6 +41,24 @@ def test_finds_what_was_planted(planted, block):
     assert {(r.doc_id, r.item_id) for r in leaks.find_leaks(docs, benchmark, block=block).collect()} == expected
 
 
+def test_items_of_all_lengths_are_found(spark, planted):
+    rng = random.Random(3)
+    sizes = [10, 40, 61, 130, 400, 1600, 5000]
+    items = [(i, " ".join(sentence(rng, 15) for _ in range(size // 15)) + f" {sentence(rng, size % 15 + 5)}") for i, size in enumerate(sizes)]
+    docs = [(doc, " ".join(sentence(rng, 20) for _ in range(60))) for doc in range(200)]
+    expected = set()
+    for item, text in items:
+        changed = " ".join(w if rng.random() > 0.1 else "instead" for w in text.split() if rng.random() > 0.05)
+        half = " ".join(text.split()[: len(text.split()) // 3])
+        for place, part in enumerate((text, changed, half)):
+            doc = 1000 + 10 * item + place
+            docs.append((doc, f"{sentence(rng, 50)} {part} {sentence(rng, 33)}"))
+            expected |= {(doc, item)} if place < 2 else set()
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = leaks.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == expected
+
+
 def test_odd_rows(spark, odd_docs, planted):
     _, benchmark, _ = planted
     assert leaks.drop_leaks(odd_docs, benchmark).count() == odd_docs.count()
