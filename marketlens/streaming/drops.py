@@ -1,11 +1,13 @@
 """Structured Streaming over daily drops.
 
 Drops land in an inbox folder, one sub-folder per table partitioned by
-batch_date, and an upstream step announces completed drops by adding a small
-marker file (one or more batch dates) to `<inbox>/_ready`. The streams read the
-markers, so a micro-batch is "the drops announced since the last trigger", in
-date order, and the stream checkpoint records which markers were processed: a
-restart resumes with the next unprocessed drop. Each micro-batch is idempotent:
+batch_date. The order tables are read as streams of their rows. The KPI stream
+needs orders and payments of the same days together; for it, an upstream step
+announces completed drops by adding a small marker file (one or more batch
+dates) to `<inbox>/_ready`. It reads the markers, so a micro-batch is "the drops
+announced since the last trigger", in date order, and the stream checkpoint
+records which markers were processed: a restart resumes with the next
+unprocessed drop. Each micro-batch is idempotent:
 drops already marked done in the warehouse are skipped and rows are only ever
 appended for keys not yet stored, so a micro-batch replayed after a failure
 adds nothing twice.
@@ -67,28 +69,35 @@ def _dates(batch: DataFrame) -> list:
     return sorted(r["batch_date"] for r in batch.select("batch_date").distinct().collect())
 
 
+def stream_table(spark: SparkSession, inbox: str, table: str, max_files: int | None) -> DataFrame:
+    """The rows of a table's drops as a stream, oldest files first, with their positions."""
+    path = f"{inbox.rstrip('/')}/{table}"
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    rows = reader.parquet(path)
+    return rows.select("*", F.col("_metadata.file_path").alias(POS_FILE), F.col("_metadata.row_index").alias(POS_ROW))
+
+
 def run_order_drop_stream(spark: SparkSession, source, inbox: str, warehouse: str, checkpoint: str,
                           max_files_per_trigger: int | None = None) -> DataFrame:
-    """Ingest every announced drop of the four order tables once, appending new keys to
-    the warehouse; stops when the announced drops are processed (availableNow). Returns
-    the stored order_headers rows."""
+    """Ingest every drop of the four order tables that has landed in `<inbox>/<table>/batch_date=...`,
+    appending new keys to the warehouse, and stop. Returns the stored order_headers rows.
+
+    Each table is a stream of its own with its own progress under `checkpoint`, orders first,
+    as the others refer to them. A stop at any point, also inside a drop, loses and repeats
+    nothing: the next run takes up every table where it was, and an order counts as known
+    only for drops from its own day on, however far ahead the orders are.
+    """
     t = Tables.of(spark, source)
     parents = {n: t.stored(n) for n in ("customers", "products", "sellers")}
+    for name in ORDER_TABLES:
 
-    def load(batch: DataFrame, batch_id: int) -> None:
-        dates = _dates(batch)
-        if dates:
-            drops = {n: read_drops(spark, inbox, n, dates) for n in ORDER_TABLES}
-            ingest.load_drops(spark, drops, warehouse, parents)
+        def load(batch: DataFrame, batch_id: int, name: str = name) -> None:
+            ingest.load_drops(spark, {name: batch}, warehouse, parents, in_date_order=True)
 
-    q = (
-        _marker_stream(spark, inbox, max_files_per_trigger)
-        .writeStream.foreachBatch(load)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
+        stream = stream_table(spark, inbox, name, max_files_per_trigger).writeStream.foreachBatch(load)
+        stream.option("checkpointLocation", f"{checkpoint.rstrip('/')}/{name}").trigger(availableNow=True).start().awaitTermination()
     stored = read_appended(spark, f"{warehouse.rstrip('/')}/order_headers")
     cols = spark.read.parquet(f"{inbox.rstrip('/')}/order_headers").columns
     return stored.select(*[c for c in cols if c in stored.columns])
