@@ -2,6 +2,9 @@
 
 Everything is an aggregate or a windowed scan on pre-aggregated (value, count)
 rows, so hot groups are combined map-side and no group is held in one buffer.
+Functions with a `weight` column also take such rows as input: `value_counts`
+stores them once, and quantiles, caps, boxes, histograms and densities then read
+that small table instead of the rows behind it.
 Tail probabilities of the t and chi-square distributions come from the
 Commons Math special functions bundled with Spark, called through `reflect` on
 the one-row result.
@@ -17,6 +20,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.columns import SQRT_2PI
 from marketlens.operators.ordered import BEFORE, TOTAL, exact_percentiles, positions
+from marketlens.sources.warehouse import new_location
 
 
 def _attach(df: DataFrame, stats: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -25,6 +29,17 @@ def _attach(df: DataFrame, stats: DataFrame, group: Sequence[str]) -> DataFrame:
     return df.withColumn("_one", F.lit(1)).join(F.broadcast(stats.withColumn("_one", F.lit(1))), "_one").drop("_one")
 
 
+def value_counts(df: DataFrame, *columns: str) -> DataFrame:
+    """Distinct values of the columns with their number of `rows`, written once and read back."""
+    path = new_location(df.sparkSession, "value-counts")
+    df.groupBy(*columns).agg(F.count(F.lit(1)).alias("rows")).write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def _weight(weight: str | None) -> Column:
+    return F.col(weight) if weight else F.lit(1).cast("long")
+
+
 def moments(df: DataFrame, value: str, group: Sequence[str] = ()) -> DataFrame:
     """n, mean, sample std, min, max and the bias-corrected sample skewness and excess
     kurtosis (the pandas definitions) of the non-null values."""
@@ -61,12 +76,12 @@ def cut(value: Column, edges: Sequence[float], labels: Sequence[str]) -> tuple[C
     return idx, lab
 
 
-def qcut(df: DataFrame, value: str, q: int, out: str = "band") -> DataFrame:
+def qcut(df: DataFrame, value: str, q: int, out: str = "band", weight: str | None = None) -> DataFrame:
     """Bins at the interpolated quantiles 0, 1/q, ..., 1 of the column: bin k holds
     values in (e(k-1), ek], bin 1 also e0; equal values share a bin."""
     probs = [i / q for i in range(1, q)]
     names = [f"_e{i}" for i in range(1, q)]
-    edges = exact_percentiles(df, value, probs, names).drop("_n")
+    edges = exact_percentiles(df, value, probs, names, weight=weight).drop("_n")
     v = F.col(value).cast("double")
     band = F.lit(1)
     for nme in names:
@@ -74,10 +89,10 @@ def qcut(df: DataFrame, value: str, q: int, out: str = "band") -> DataFrame:
     return _attach(df, edges, ()).withColumn(out, F.when(v.isNotNull(), band).cast("int")).drop(*names)
 
 
-def box_stats(df: DataFrame, value: str, group: Sequence[str] = ()) -> DataFrame:
+def box_stats(df: DataFrame, value: str, group: Sequence[str] = (), weight: str | None = None) -> DataFrame:
     """Quartiles, whiskers at the furthest values within 1.5 IQR, and the outlier count."""
     group = list(group)
-    q = exact_percentiles(df, value, [0.25, 0.5, 0.75], ["q1", "median", "q3"], group).drop("_n")
+    q = exact_percentiles(df, value, [0.25, 0.5, 0.75], ["q1", "median", "q3"], group, weight=weight).drop("_n")
     v = F.col(value).cast("double")
     j = _attach(df.where(v.isNotNull()), q, group)
     iqr = F.col("q3") - F.col("q1")
@@ -89,26 +104,30 @@ def box_stats(df: DataFrame, value: str, group: Sequence[str] = ()) -> DataFrame
         F.first("q3").alias("q3"),
         F.min(F.when(v >= lo, v)).alias("lower_whisker"),
         F.max(F.when(v <= hi, v)).alias("upper_whisker"),
-        F.count(F.when((v < lo) | (v > hi), 1)).alias("outliers"),
+        F.coalesce(F.sum(F.when((v < lo) | (v > hi), _weight(weight))), F.lit(0)).alias("outliers"),
     ]
     return j.groupBy(*group).agg(*aggs) if group else j.agg(*aggs)
 
 
-def cap_at_quantile(df: DataFrame, value: str, p: float, out: str, group: Sequence[str] = ()) -> DataFrame:
+def cap_at_quantile(
+    df: DataFrame, value: str, p: float, out: str, group: Sequence[str] = (), weight: str | None = None
+) -> DataFrame:
     """Cap the upper tail at the p-quantile (overall or per group); NULLs stay NULL."""
     group = list(group)
-    cap = exact_percentiles(df, value, [p], ["_cap"], group).drop("_n")
+    cap = exact_percentiles(df, value, [p], ["_cap"], group, weight=weight).drop("_n")
     v = F.col(value).cast("double")
     j = df.join(cap, group, "left") if group else _attach(df, cap, ())
     return j.withColumn(out, F.when(v > F.col("_cap"), F.col("_cap")).otherwise(v)).drop("_cap")
 
 
-def histogram(df: DataFrame, value: str, bins: int = 50, group: Sequence[str] = ()) -> DataFrame:
+def histogram(
+    df: DataFrame, value: str, bins: int = 50, group: Sequence[str] = (), weight: str | None = None
+) -> DataFrame:
     """Equal-width bins from min to max: bin b covers [min+(b-1)w, min+bw), the last bin
     also holds max; with w = 0 everything is in bin 1. Empty bins are included."""
     group = list(group)
     v = F.col(value).cast("double")
-    data = df.where(v.isNotNull()).select(*group, v.alias("_v"))
+    data = df.where(v.isNotNull()).select(*group, v.alias("_v"), _weight(weight).alias("_c"))
     rng = data.groupBy(*group).agg(F.min("_v").alias("_min"), F.max("_v").alias("_max")) if group else data.agg(
         F.min("_v").alias("_min"), F.max("_v").alias("_max")
     )
@@ -116,9 +135,7 @@ def histogram(df: DataFrame, value: str, bins: int = 50, group: Sequence[str] =
     b = F.when(F.col("_w") == 0, F.lit(1)).otherwise(
         F.least(F.floor((F.col("_v") - F.col("_min")) / F.col("_w")) + 1, F.lit(bins))
     )
-    counts = _attach(data, rng, group).groupBy(*group, b.cast("int").alias("bin")).agg(
-        F.count(F.lit(1)).alias("items")
-    )
+    counts = _attach(data, rng, group).groupBy(*group, b.cast("int").alias("bin")).agg(F.sum("_c").alias("items"))
     grid = rng.select(*group, "_min", "_w", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
     return (
         grid.join(counts, [*group, "bin"], "left")
@@ -132,16 +149,18 @@ def histogram(df: DataFrame, value: str, bins: int = 50, group: Sequence[str] =
     )
 
 
-def density(df: DataFrame, value: str, points: int = 101) -> DataFrame:
+def density(df: DataFrame, value: str, points: int = 101, weight: str | None = None) -> DataFrame:
     """Gaussian kernel density with Scott's bandwidth h = s * n^(-1/5) on an even grid of
     `points` values from min to max. Values are pre-aggregated to (value, count), each
     distinct value contributes one kernel per grid point, and the per-point sums are
     combined map-side. The density is NULL if all values are equal."""
     v = F.col(value).cast("double")
-    data = df.where(v.isNotNull()).select(v.alias("_v"))
-    st = data.agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.stddev_samp("_v").alias("_s"),
+    counted = df.where(v.isNotNull()).groupBy(v.alias("_v")).agg(F.sum(_weight(weight)).alias("_c"))
+    mean = counted.agg((F.sum(F.col("_v") * F.col("_c")) / F.sum("_c")).alias("_mean"))
+    spread = F.sum(F.pow(F.col("_v") - F.col("_mean"), 2) * F.col("_c")) / F.nullif(F.sum("_c") - 1, F.lit(0))
+    st = _attach(counted, mean, ()).agg(
+        F.sum("_c").alias("_n"),
+        F.when(F.min("_v") < F.max("_v"), F.sqrt(spread)).alias("_s"),
         F.min("_v").alias("_min"),
         F.max("_v").alias("_max"),
     ).withColumn("_h", F.col("_s") * F.pow(F.col("_n").cast("double"), -0.2))
@@ -152,7 +171,6 @@ def density(df: DataFrame, value: str, points: int = 101) -> DataFrame:
             lambda j: F.col("_min") + j * (F.col("_max") - F.col("_min")) / (points - 1),
         ),
     )
-    counted = data.groupBy("_v").agg(F.count(F.lit(1)).alias("_c"))
     j = _attach(counted, st, ())
     kern = F.transform(
         "_grid", lambda g: F.col("_c") * F.exp(-F.pow(F.try_divide(g - F.col("_v"), F.col("_h")), 2) / 2)

@@ -93,13 +93,17 @@ def exact_percentiles(
     names: Sequence[str],
     group: Sequence[str] = (),
     buckets: int | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """Continuous percentiles with linear interpolation at position p*(n-1) of the
     ascending non-null values, per group. Values are pre-aggregated to
     (group, value, count), so ties cost nothing and no group is held in one buffer.
+    A row stands for as many values as its `weight` column says, or for one.
     Returns group columns, `_n` (non-null count) and one column per name."""
     group = list(group)
-    counted = df.where(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count(F.lit(1)).alias("_cnt"))
+    counted = df.where(F.col(value).isNotNull()).groupBy(*group, value).agg(
+        (F.sum(weight) if weight else F.count(F.lit(1))).alias("_cnt")
+    )
     pos = positions(counted, [(value, True)], group, weight="_cnt", buckets=buckets)
     aggs = [F.first(TOTAL).alias("_n")]
     lo_hi = []

@@ -26,8 +26,9 @@ from marketlens.operators.distribution import (
     moments,
     qcut,
     sample_rows,
+    value_counts,
 )
-from marketlens.operators.ordered import exact_percentiles
+from marketlens.operators.ordered import BEFORE, exact_percentiles, positions
 from marketlens.plans.business import attach_total
 from marketlens.sources.sqltext import stored
 from marketlens.sources.tables import Tables
@@ -152,58 +153,41 @@ FROM fr
 """
 
 
-def _box(df: DataFrame, value: str, group: list[str], count_col: str = "items", mean_name: str | None = None) -> DataFrame:
-    items = df.groupBy(*group).agg(
-        F.count(F.lit(1)).alias(count_col), *([F.avg(value).alias(mean_name)] if mean_name else [])
-    )
-    b = box_stats(df, value, group)
-    return items.join(b, group, "left")
+def _box(counted: DataFrame, value: str, group: str, mean_name: str | None = None) -> DataFrame:
+    """Items, box statistics and mean of a value per group, from rows that stand for `rows` items each."""
+    n = F.when(F.col(value).isNotNull(), F.col("rows"))
+    mean = [F.try_divide(F.sum(F.col(value) * F.col("rows")), F.sum(n)).alias(mean_name)] if mean_name else []
+    items = counted.groupBy(group).agg(F.sum("rows").alias("items"), *mean)
+    boxes = box_stats(counted, value, [group], weight="rows")
+    return items.join(boxes, group, "left").withColumn("outliers", F.coalesce("outliers", F.lit(0)).cast("long"))
+
+
+BOX = ["q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers"]
 
 
 def freight_by_price_band(spark: SparkSession, source) -> DataFrame:
     """Ratio distribution within five price bands cut at the price quintiles."""
-    fr = freight_ratio_items(spark, source)
-    banded = qcut(fr, "price", 5, out="band_index").where(F.col("band_index").isNotNull())
-    stats = _box(banded, "freight_ratio", ["band_index"], mean_name="mean_ratio")
+    counted = value_counts(freight_ratio_items(spark, source), "price", "freight_ratio")
+    banded = qcut(counted, "price", 5, out="band_index", weight="rows").where(F.col("band_index").isNotNull())
+    stats = _box(banded, "freight_ratio", "band_index", mean_name="mean_ratio")
     label = F.element_at(F.array(*[F.lit(x) for x in PRICE_BAND_LABELS]), F.col("band_index"))
-    return stats.select(
-        "band_index",
-        label.alias("price_band"),
-        "items",
-        "q1",
-        "median",
-        "q3",
-        "lower_whisker",
-        "upper_whisker",
-        F.coalesce("outliers", F.lit(0)).cast("long").alias("outliers"),
-        "mean_ratio",
-    ).orderBy("band_index")
+    return stats.select("band_index", label.alias("price_band"), "items", *BOX, "mean_ratio").orderBy("band_index")
 
 
 def freight_by_top_category(spark: SparkSession, source, n: int = 10) -> DataFrame:
     """Ratio distribution of the n most frequent raw categories, ratios capped at
     their pooled 95th percentile."""
     t = Tables.of(spark, source)
-    fr = _freight_base(t, with_product=True).join(
-        t.products.select("product_id", "product_category_name"), "product_id", "left"
-    )
-    counts = fr.where(F.col("product_category_name").isNotNull()).groupBy("product_category_name").agg(
-        F.count(F.lit(1)).alias("_rows")
-    )
-    top = counts.orderBy(F.col("_rows").desc(), "product_category_name").limit(n).select("product_category_name")
-    sel = fr.join(F.broadcast(top), "product_category_name", "left_semi")
-    capped = cap_at_quantile(sel, "freight_ratio", 0.95, "capped")
-    stats = _box(capped, "capped", ["product_category_name"], mean_name="mean_capped_ratio")
-    return stats.select(
-        "product_category_name",
-        "items",
-        "q1",
-        "median",
-        "q3",
-        "lower_whisker",
-        "upper_whisker",
-        F.coalesce("outliers", F.lit(0)).cast("long").alias("outliers"),
-        "mean_capped_ratio",
+    category = "product_category_name"
+    items = _freight_base(t, with_product=True).join(t.products.select("product_id", category), "product_id")
+    counted = value_counts(items.where(F.col(category).isNotNull()), category, "freight_ratio")
+    sizes = counted.groupBy(category).agg(F.sum("rows").alias("_rows"))
+    top = sizes.orderBy(F.col("_rows").desc(), category).limit(n).select(category)
+    # `top` holds at most n rows.
+    counted = counted.join(F.broadcast(top), category, "left_semi")
+    capped = cap_at_quantile(counted, "freight_ratio", 0.95, "capped", weight="rows")
+    return _box(capped, "capped", category, mean_name="mean_capped_ratio").select(
+        category, "items", *BOX, "mean_capped_ratio"
     )
 
 
@@ -328,15 +312,14 @@ def state_ratio_band_crosstab(spark: SparkSession, source, n: int = 10) -> DataF
 def state_freight_box_stats(spark: SparkSession, source, n: int = 15) -> DataFrame:
     """Box statistics of the ratio for the n states with the highest mean ratio, each
     capped at its own 99th percentile."""
-    fr = freight_ratio_items(spark, source)
-    top = _ranked_states(fr).where(F.col("_rank") <= n).select("customer_state")
-    sel = fr.join(F.broadcast(top), "customer_state", "left_semi").where(F.col("freight_ratio").isNotNull())
-    capped = cap_at_quantile(sel, "freight_ratio", 0.99, "capped", ["customer_state"])
-    stats = _box(capped, "capped", ["customer_state"])
-    return stats.select(
-        "customer_state", "items", "q1", "median", "q3", "lower_whisker", "upper_whisker",
-        F.coalesce("outliers", F.lit(0)).cast("long").alias("outliers"),
-    )
+    ratios = freight_ratio_items(spark, source).where(F.col("freight_ratio").isNotNull())
+    counted = value_counts(ratios, "customer_state", "freight_ratio")
+    mean = F.sum(F.col("freight_ratio") * F.col("rows")) / F.sum("rows")
+    top = counted.groupBy("customer_state").agg(mean.alias("mean")).orderBy(F.desc("mean"), "customer_state").limit(n)
+    # `top` holds at most n rows.
+    counted = counted.join(F.broadcast(top), "customer_state", "left_semi")
+    capped = cap_at_quantile(counted, "freight_ratio", 0.99, "capped", ["customer_state"], weight="rows")
+    return _box(capped, "capped", "customer_state").select("customer_state", "items", *BOX)
 
 
 def item_sample(spark: SparkSession, source, n: int = 5000, seed: int = 42) -> DataFrame:
@@ -368,22 +351,22 @@ def state_metric_normalize(spark: SparkSession, source, n: int = 20) -> DataFram
 
 
 def _capped_ratios(spark: SparkSession, source) -> DataFrame:
-    fr = freight_ratio_items(spark, source).where(F.col("freight_ratio").isNotNull())
-    return cap_at_quantile(fr, "freight_ratio", 0.99, "x")
+    ratios = freight_ratio_items(spark, source).where(F.col("freight_ratio").isNotNull())
+    return cap_at_quantile(value_counts(ratios, "freight_ratio"), "freight_ratio", 0.99, "x", weight="rows")
 
 
 def freight_ratio_histogram(spark: SparkSession, source, bins: int = 50) -> DataFrame:
     """Fifty equal-width bins of the ratio capped at its 99th percentile, on the linear
     and on the log1p scale."""
     x = _capped_ratios(spark, source)
-    lin = x.select(F.lit("linear").alias("scale"), F.col("x").alias("v"))
-    log = x.where(F.col("x") >= -1).select(F.lit("log1p").alias("scale"), F.log1p("x").alias("v"))
-    return histogram(lin.unionByName(log), "v", bins, ["scale"]).orderBy("scale", "bin")
+    lin = x.select(F.lit("linear").alias("scale"), F.col("x").alias("v"), "rows")
+    log = x.where(F.col("x") >= -1).select(F.lit("log1p").alias("scale"), F.log1p("x").alias("v"), "rows")
+    return histogram(lin.unionByName(log), "v", bins, ["scale"], weight="rows").orderBy("scale", "bin")
 
 
 def freight_ratio_density(spark: SparkSession, source, points: int = 101) -> DataFrame:
     """Gaussian kernel density of the capped ratio (Scott's bandwidth) on an even grid."""
-    return density(_capped_ratios(spark, source), "x", points).orderBy("grid_index")
+    return density(_capped_ratios(spark, source), "x", points, weight="rows").orderBy("grid_index")
 
 
 def freight_ratio_ecdf(spark: SparkSession, source) -> DataFrame:
@@ -414,3 +397,61 @@ def freight_ratio_quantiles_approx(spark: SparkSession, source, accuracy: int =
         F.count(F.lit(1)).alias("items"), F.percentile_approx("freight_ratio", probs, accuracy).alias("_p")
     )
     return g.select("customer_state", "items", *[F.col("_p")[i].alias(nm) for i, nm in enumerate(names)])
+
+
+def free_shipping_thresholds(spark: SparkSession, source, budget_pct: int = 5) -> DataFrame:
+    """Per customer state the lowest basket value from which shipping could be free while
+    the freight waived stays within `budget_pct` percent of the state's revenue.
+
+    Baskets of equal value qualify together, so they are added up first and the ordered
+    scan runs over distinct basket values.
+    """
+    t = Tables.of(spark, source)
+    price, freight = (F.sum(F.coalesce(c, F.lit(0))).cast("decimal(20,2)") for c in ("price", "freight_value"))
+    baskets = (
+        t.order_items.groupBy("order_id").agg(price.alias("value"), freight.alias("freight"))
+        .join(t.order_headers.select("order_id", "customer_id"), "order_id")
+        .join(t.customers.select("customer_id", "customer_state"), "customer_id")
+    )
+    # States are told apart by a text that is never null, as joins on null keys find nothing.
+    state = F.concat(F.lit("="), "customer_state")
+    values = baskets.groupBy(F.coalesce(state, F.lit("")).alias("state"), "value").agg(
+        F.first("customer_state").alias("customer_state"),
+        F.count(F.lit(1)).alias("baskets"),
+        F.sum("freight").cast("decimal(20,2)").alias("freight"),
+        F.sum("value").cast("decimal(20,2)").alias("worth"),
+    )
+    above = positions(values, [("value", False)], ["state"], weight="baskets", sums=["freight", "worth"])
+    waived = (F.col("_before_freight") + F.col("freight")).cast("decimal(20,2)")
+    fits = waived * 100 <= F.col("_total_worth") * budget_pct
+    point = F.struct("value", (F.col(BEFORE) + F.col("baskets")).alias("baskets"), waived.alias("freight"))
+    return (
+        above.groupBy("state")
+        .agg(
+            F.first("customer_state").alias("customer_state"),
+            F.sum("baskets").alias("baskets"),
+            F.sum("worth").cast("decimal(20,2)").alias("revenue"),
+            F.min(F.when(fits, point)).alias("point"),
+        )
+        .select(
+            "customer_state",
+            "baskets",
+            "revenue",
+            F.col("point.value").alias("threshold"),
+            F.coalesce("point.baskets", F.lit(0)).cast("long").alias("qualifying_baskets"),
+            F.coalesce("point.freight", F.lit(0)).cast("decimal(20,2)").alias("waived_freight"),
+        )
+    )
+
+
+FREE_SHIPPING_THRESHOLDS_SQL = stored("order_headers", "customers", "order_items") + """
+, b AS (SELECT customer_state, order_id, sum(coalesce(price, 0)) AS v, sum(coalesce(freight_value, 0)) AS f
+        FROM s_order_items JOIN s_order_headers USING (order_id) JOIN s_customers USING (customer_id) GROUP BY ALL),
+r AS (SELECT *, sum(v) OVER (PARTITION BY customer_state) AS revenue,
+             sum(f) OVER (PARTITION BY customer_state ORDER BY v DESC) AS waived FROM b),
+s AS (SELECT customer_state, count(*) AS baskets, any_value(revenue) AS revenue,
+             min(v) FILTER (WHERE waived * 100 <= revenue * 5) AS threshold FROM r GROUP BY 1)
+SELECT s.customer_state, s.baskets, s.revenue, s.threshold, count(b.order_id) AS qualifying_baskets,
+       coalesce(sum(b.f), 0) AS waived_freight
+FROM s LEFT JOIN b ON b.customer_state IS NOT DISTINCT FROM s.customer_state AND b.v >= s.threshold GROUP BY 1, 2, 3, 4
+"""
