@@ -32,7 +32,8 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
 
 
-def _committed_children(spark: SparkSession, path: str) -> list[str]:
+def committed_folders(spark: SparkSession, path: str) -> list[str]:
+    """Complete tables in a folder, sorted by name; unfinished writes and staging folders are left out."""
     fs, p = _fs(spark, path)
     if not fs.exists(p):
         return []
@@ -90,14 +91,14 @@ def publish_snapshot(spark: SparkSession, df: DataFrame, table_dir: str, key: li
 
 def read_snapshot(spark: SparkSession, table_dir: str) -> DataFrame:
     """The newest committed version of a snapshot table."""
-    versions = [v for v in _committed_children(spark, table_dir) if v.rstrip("/").split("/")[-1].startswith("v")]
+    versions = [v for v in committed_folders(spark, table_dir) if v.rstrip("/").split("/")[-1].startswith("v")]
     if not versions:
         raise FileNotFoundError(f"no published version under {table_dir}")
     return spark.read.parquet(versions[-1])
 
 
 def snapshot_exists(spark: SparkSession, table_dir: str) -> bool:
-    return any(v.rstrip("/").split("/")[-1].startswith("v") for v in _committed_children(spark, table_dir))
+    return any(v.rstrip("/").split("/")[-1].startswith("v") for v in committed_folders(spark, table_dir))
 
 
 RELEASED = "_RELEASED"
@@ -130,7 +131,7 @@ def append_batch(df: DataFrame, table_dir: str) -> None:
 
 def read_appended(spark: SparkSession, table_dir: str, schema=None) -> DataFrame | None:
     """Union of the committed batches of an append table, or None if there are none."""
-    batches = _committed_children(spark, table_dir)
+    batches = committed_folders(spark, table_dir)
     if not batches:
         return None
     reader = spark.read.schema(schema) if schema is not None else spark.read
