@@ -1,18 +1,21 @@
 """Removal of lines that many documents share, against a growing index of line hashes.
 
-The index is a set of sorted runs in levels. A batch of documents is anti-joined
-with the settled run, which holds the lines already known to be common, and what
-is left becomes a new run of counts. When a level has `fanout` runs they are
-merged into one run of the next level, and lines that reach the limit move to the
-settled run. A batch thus costs its own size and a share of the merges, never a
-new count of everything before it.
+The index is a set of sorted runs in levels. A run holds line hashes with the number
+of documents that have them; lines that reach the limit are marked as common. Each
+batch of documents is anti-joined with the common lines of all runs, and what is left
+becomes a run of its own. When a level has `fanout` runs they are merged into one run
+of the next level. A batch thus costs its own size, the common lines and a share of the
+merges, never a new count of everything before it. The index stays in its folder and
+can be opened again for later batches.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections import Counter
 from collections.abc import Iterator
 from hashlib import blake2b
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens.llm.words import row_key
-from marketlens.sources.warehouse import new_location
+from marketlens.sources.warehouse import committed_folders, new_location
 
 BLANK = b" \t\n\v\f\r"
 KEY = ["key_1", "key_2"]
@@ -42,56 +45,68 @@ def _keys(text: bytes | None, min_chars: int) -> set[bytes]:
     return {k for k in keys if len(k) >= min_chars and (min_chars <= 1 or len(k.decode()) >= min_chars)}
 
 
+class Run(NamedTuple):
+    """A stored run; it covers the batches from `first` to `last`."""
+
+    level: int
+    first: int
+    last: int
+    path: str
+
+
 class LineRuns:
     """Levelled runs of line hashes with the number of documents that hold each line.
 
-    Runs are Parquet tables sorted by hash under `folder`, which all executors share.
+    Runs are Parquet tables sorted by hash under `folder`, which all executors share. A
+    folder that already has runs is opened with them. A run counts once it is complete, and
+    a merged run then stands for those it covers, so a stop at any point loses no batch
+    that was added.
     """
 
     def __init__(self, spark: SparkSession, min_docs: int, folder: str | None = None, fanout: int = 4):
         self.spark, self.min_docs, self.fanout = spark, min_docs, fanout
         self.folder = folder or new_location(spark, "line-runs")
-        self.levels: list[list[str]] = [[]]
-        self.settled: list[str] = []
-        self.written = 0
-
-    def _write(self, run: DataFrame) -> str:
-        path = f"{self.folder}/run-{self.written}"
-        self.written += 1
-        run.write.parquet(path)
-        return path
-
-    def _read(self, paths: list[str]) -> DataFrame:
-        return self.spark.read.schema("key_1 long, key_2 long, docs long").parquet(*paths)
+        self.runs: list[Run] = []
+        found = []
+        for path in committed_folders(spark, self.folder):
+            level, first, last, _ = path.rsplit("/", 1)[1].split("-")
+            found.append(Run(int(level), int(first), int(last), path))
+        for run in sorted(found, reverse=True):
+            if not any(other.first <= run.first and run.last <= other.last for other in self.runs):
+                self.runs.append(run)
+
+    def _write(self, counts: DataFrame, level: int, first: int, last: int) -> Run:
+        run = counts.groupBy(*KEY).agg(F.sum("docs").alias("docs")).withColumn("common", F.col("docs") >= self.min_docs)
+        path = f"{self.folder}/{level}-{first}-{last}-{uuid.uuid4().hex}"
+        run.sortWithinPartitions("common", *KEY).write.parquet(path)
+        return Run(level, first, last, path)
+
+    def _read(self, runs: list[Run]) -> DataFrame:
+        schema = "key_1 long, key_2 long, docs long, common boolean"
+        return self.spark.read.schema(schema).parquet(*[run.path for run in runs])
 
     def add(self, counts: DataFrame) -> None:
         """Add a batch: rows (key_1, key_2, docs), a key on any number of rows."""
-        if self.settled:
-            counts = counts.join(self._read(self.settled).hint("merge"), KEY, "left_anti")
-        run = counts.groupBy(*KEY).agg(F.sum("docs").alias("docs"))
-        self.levels[0].append(self._write(run.sortWithinPartitions(*KEY)))
+        if self.runs:
+            common = self._read(self.runs).where("common").select(*KEY)
+            counts = counts.join(common.hint("merge"), KEY, "left_anti")
+        batch = max((run.last for run in self.runs), default=-1) + 1
+        self.runs.append(self._write(counts, 0, batch, batch))
         level = 0
-        while len(self.levels[level]) >= self.fanout:
-            self.levels.append([]) if level + 1 == len(self.levels) else None
-            self._merge(self.levels[level], level + 1)
-            self.levels[level] = []
+        while len(full := [run for run in self.runs if run.level == level]) >= self.fanout:
+            merged = self._write(self._read(full), level + 1, min(r.first for r in full), max(r.last for r in full))
+            self.runs = [run for run in self.runs if run not in full] + [merged]
             level += 1
 
-    def _merge(self, runs: list[str], level: int) -> None:
-        merged = self._write(
-            self._read(runs).groupBy(*KEY).agg(F.sum("docs").alias("docs")).sortWithinPartitions(*KEY)
-        )
-        self.settled.append(self._write(self._read([merged]).where(F.col("docs") >= self.min_docs)))
-        self.levels[level].append(self._write(self._read([merged]).where(F.col("docs") < self.min_docs)))
-
     def common(self) -> DataFrame:
         """Keys of the lines that at least `min_docs` documents hold."""
-        runs = [run for level in self.levels for run in level]
-        found = self._read(runs).groupBy(*KEY).agg(F.sum("docs").alias("docs")).where(F.col("docs") >= self.min_docs)
-        return (found.unionByName(self._read(self.settled)) if self.settled else found).select(*KEY)
+        counts = self._read(self.runs).groupBy(*KEY).agg(F.sum("docs").alias("docs"))
+        return counts.where(F.col("docs") >= self.min_docs).select(*KEY)
 
 
-def drop_common_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1, batches: int = 4) -> DataFrame:
+def drop_common_lines(
+    docs: DataFrame, min_docs: int = 10, min_chars: int = 1, batches: int = 4, folder: str | None = None
+) -> DataFrame:
     """Documents without the lines whose key occurs in at least `min_docs` documents.
 
     All columns of `docs` stay; `text` holds the remaining lines joined by a line
@@ -99,6 +114,8 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1, b
     columns of those names). A null text counts as one empty line and becomes empty;
     each row counts as a document of its own, so repeated rows raise the counts.
     Documents enter the index in `batches` parts; the result doesn't depend on them.
+    With a `folder` the index is kept there: lines of the documents added in earlier calls
+    count, too, so call it with new documents only. An index belongs to one `min_docs`.
     """
     spark = docs.sparkSession
     keyed = docs.select(F.pmod(F.xxhash64("doc_id"), F.lit(batches)).alias("batch"), "text", *row_key(docs, "row_"))
@@ -129,7 +146,7 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1, b
     keyed.select("batch", "text").mapInArrow(counts, "batch long, key_1 long, key_2 long, docs long").write.partitionBy(
         "batch"
     ).parquet(seen)
-    index = LineRuns(spark, min_docs)
+    index = LineRuns(spark, min_docs, folder)
     for batch in range(batches):
         rows = spark.read.schema("key_1 long, key_2 long, docs long, batch long").parquet(seen)
         index.add(rows.where(F.col("batch") == batch).drop("batch"))

@@ -52,7 +52,8 @@ class Texts:
     def where(self, kept: np.ndarray) -> Texts:
         if kept.all():
             return self
-        return Texts(self.column.filter(pa.array(kept)), {k: v[kept] for k, v in self.taken.items()})
+        words = self._words and self._words.where(kept)
+        return Texts(self.column.filter(pa.array(kept)), {k: v[kept] for k, v in self.taken.items()}, words)
 
     def sums(self, flags: np.ndarray) -> np.ndarray:
         """Number of flagged bytes in each text."""
@@ -150,8 +151,9 @@ class Cascade:
 
     def _learn(self, texts: Texts) -> np.ndarray:
         kept = np.ones(len(texts.column), bool)
+        words = texts.words  # split once for all rules, so it is no rule's cost
         for rule in self.order:
-            alone = Texts(texts.column)
+            alone = Texts(texts.column, _words=words)
             began = time.perf_counter()
             out = rule.rejects(alone)
             self.cost[rule] += time.perf_counter() - began

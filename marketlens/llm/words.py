@@ -97,6 +97,15 @@ class Words:
     def counts(self) -> np.ndarray:
         return np.diff(self.first)
 
+    def where(self, kept: np.ndarray) -> Words:
+        """The same for the kept texts alone, without splitting them again."""
+        out, sizes, counts = object.__new__(Words), np.diff(self.bounds), self.counts()
+        out.data = self.data[np.repeat(kept, sizes)]
+        out.bounds, out.first = (np.concatenate([[0], np.cumsum(n[kept])]) for n in (sizes, counts))
+        words, moved = np.repeat(kept, counts), np.repeat(self.bounds[:-1][kept] - out.bounds[:-1], counts[kept])
+        out.starts, out.ends = self.starts[words] - moved, self.ends[words] - moved
+        return out
+
 
 def follow(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Hashes of sequences made of a left and a right part, in that order."""

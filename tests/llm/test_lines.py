@@ -41,4 +41,28 @@ def test_runs_count_over_batches_and_merges(spark):
         total.update(k for k, _, _ in rows)
         index.add(spark.createDataFrame(rows, "key_1 long, key_2 long, docs long"))
     assert {r.key_1 for r in index.common().collect()} == {k for k, n in total.items() if n >= 5}
-    assert index.settled and len(index.levels) > 1
+    assert {run.level for run in index.runs} == {0, 2}
+
+
+def test_later_batches_leave_out_lines_known_to_be_common(spark, tmp_path):
+    def batch(*keys):
+        return spark.createDataFrame([(k, k, 1) for k in keys], "key_1 long, key_2 long, docs long")
+
+    index = lines.LineRuns(spark, min_docs=2, folder=str(tmp_path), fanout=3)
+    index.add(batch(1, 1, 2))
+    index.add(batch(1, 2, 3))
+    assert {r.key_1 for r in spark.read.parquet(index.runs[-1].path).collect()} == {2, 3}
+    again = lines.LineRuns(spark, min_docs=2, folder=str(tmp_path), fanout=3)
+    assert {run.path.rsplit("/", 1)[1] for run in again.runs} == {run.path.rsplit("/", 1)[1] for run in index.runs}
+    again.add(batch(3, 4))
+    assert {r.key_1 for r in again.common().collect()} == {1, 2, 3}
+    assert [(r.level, r.first, r.last) for r in lines.LineRuns(spark, 2, str(tmp_path)).runs] == [(1, 0, 2)]
+
+
+def test_a_kept_index_counts_earlier_documents(spark, tmp_path):
+    first = spark.createDataFrame([(1, "menu\nred"), (2, "blue")], "doc_id long, text string")
+    second = spark.createDataFrame([(3, "Menu \ngreen")], "doc_id long, text string")
+    kept = [
+        {r.text for r in lines.drop_common_lines(docs, min_docs=2, folder=str(tmp_path)).collect()} for docs in (first, second)
+    ]
+    assert kept == [{"menu\nred", "blue"}, {"green"}]

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 
 from marketlens.llm import quality
+from marketlens.llm.words import Words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -51,3 +52,12 @@ def test_filter_keeps_columns(spark, odd_docs):
     assert out.columns == odd_docs.columns
     assert {r.doc_id for r in out.collect()} == {10}
     assert quality.drop_low_quality(odd_docs.where("false")).count() == 0
+
+
+def test_kept_texts_need_no_new_split():
+    texts = pa.array(["one  two", None, "", " drei vier\nfünf", "six"])
+    for kept in ([1, 0, 1, 1, 0], [0, 1, 0, 0, 1], [0] * 5):
+        kept = np.array(kept, bool)
+        part, fresh = Words(texts).where(kept), Words(texts.filter(pa.array(kept)))
+        for name in ("data", "bounds", "first", "starts", "ends"):
+            assert np.array_equal(getattr(part, name), getattr(fresh, name)), name
