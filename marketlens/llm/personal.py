@@ -163,20 +163,25 @@ def _held(matches: str, sure: bool) -> Column:
     )
 
 
-def _rated(loose: DataFrame, sample: int, precision: float) -> DataFrame | None:
+def _rated(loose: DataFrame, precision: float) -> DataFrame | None:
     """The loose matches outside strict ones that the model takes for personal data; None if it can't learn."""
-    counts = {row.label: row["count"] for row in loose.groupBy("label").count().collect()}
-    if len(counts) < 2:
-        return None
+    # Matches with equal features are counted, so that the trees learn from every match and still read few rows.
     place = F.pmod(F.xxhash64("row_1", "match.start", "match.kind"), F.lit(1 << 30)) / (1 << 30)
-    chosen = loose.withColumn("place", place / F.lit(min(1.0, sample / sum(counts.values())))).where("place < 1")
-    trees = GBTClassifier(maxIter=10, maxDepth=3, labelCol="label", featuresCol="features", seed=1)
-    model = trees.fit(chosen.where("place < 0.7").coalesce(4))
+    path = new_location(loose.sparkSession, "personal-data-counts")
+    loose.groupBy("label", (place < 0.7).alias("taught"), *FEATURES).agg(F.count("*").cast("double").alias("finds")).write.parquet(path)
+    counted = loose.sparkSession.read.parquet(path)
+    if counted.select("label").distinct().count() < 2:
+        return None
+    assemble = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform
+    trees = GBTClassifier(maxIter=10, maxDepth=3, labelCol="label", featuresCol="features", weightCol="finds", seed=1)
+    model = trees.fit(assemble(counted.where("taught")))
 
     def chance(rows: DataFrame) -> DataFrame:
-        return model.transform(rows).withColumn("chance", F.round(vector_to_array("probability")[1], 2))
+        return model.transform(assemble(rows)).withColumn("chance", F.round(vector_to_array("probability")[1], 2))
 
-    tried = chance(chosen.where("place >= 0.7")).groupBy("chance").agg(F.sum("label").alias("right"), F.count("*").alias("all"))
+    tried = chance(counted.where("not taught")).groupBy("chance").agg(
+        F.sum(F.col("label") * F.col("finds")).alias("right"), F.sum("finds").alias("all")
+    )
     right = total = 0
     threshold = None
     for row in tried.orderBy(F.desc("chance")).collect():  # at most 101 rows
@@ -186,12 +191,12 @@ def _rated(loose: DataFrame, sample: int, precision: float) -> DataFrame | None:
     return chance(loose.where("not known")).where(F.col("chance") >= threshold) if threshold else None
 
 
-def find_personal_data(docs: DataFrame, sample: int = 20_000, precision: float = 0.98) -> DataFrame:
+def find_personal_data(docs: DataFrame, precision: float = 0.98) -> DataFrame:
     """One row per document with `found`, an array of (kind, start, end) in code points.
 
     First come the matches of the strict patterns that pass their checks, by kind and
-    start, then those that the model adds. It learns from about `sample` loose matches
-    at most and reports what it rates as surely as finds of which the share `precision`
+    start, then those that the model adds. It learns from seven tenths of all loose matches,
+    and reports what it rates as surely as those of the others of which the share `precision`
     was right. A strict match that fails its check is never added back. A null text has none.
     """
     spark = docs.sparkSession
@@ -203,8 +208,7 @@ def find_personal_data(docs: DataFrame, sample: int = 20_000, precision: float =
         .select("row_1", "row_2", "strict", F.explode("loose").alias("match"))
         .select("row_1", "row_2", "match", _held("strict", True).cast("double").alias("label"), _held("strict", False).alias("known"), *_features())
     )
-    loose = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(loose)
-    rated = _rated(loose, sample, precision)
+    rated = _rated(loose, precision)
     span = "array<struct<kind: string, start: int, end: int>>"
     sure = F.transform(F.filter("strict", lambda m: m["sure"]), lambda m: F.struct(m["kind"], m["start"], m["end"])).cast(span)
     if rated is None:

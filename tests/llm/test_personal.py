@@ -3,6 +3,7 @@
 import random
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from marketlens.llm import personal
@@ -65,6 +66,20 @@ def test_model_adds_look_alikes_only(spark):
     assert personal.find_personal_data(docs.where("false")).count() == 0
 
 
+def test_model_learns_from_every_find(spark, monkeypatch):
+    taught = []
+
+    class Trees(personal.GBTClassifier):
+        def fit(self, rows):
+            taught.append(rows.agg(F.sum("finds")).first()[0])
+            return super().fit(rows)
+
+    monkeypatch.setattr(personal, "GBTClassifier", Trees)
+    text = F.repeat(F.when(F.col("id") % 2 == 0, "call +1 555 0199 now; ").otherwise("id=x123456789y; "), 200)
+    personal.find_personal_data(spark.range(200).select(F.col("id").alias("doc_id"), text.alias("text")))
+    assert taught[0] == pytest.approx(0.7 * 40_000, rel=0.05)
+
+
 def test_disguised_addresses_are_proposed(spark):
     texts = ["write (joe(at)example.com soon", "ann [at] example.org", "x (at) home", "no address"]
     pattern = personal.LOOSE["address"]
