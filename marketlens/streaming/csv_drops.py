@@ -71,7 +71,7 @@ def run_csv_drop_stream(
     the declared column types.
     """
     t = Tables.of(spark, source)
-    parents = {name: t.stored(name) for name in ("customers", "products", "sellers")}
+    parents = {name: t.raw(name) for name in ("customers", "products", "sellers")}
     base = warehouse.rstrip("/")
 
     def load(batch: DataFrame, batch_id: int) -> None:

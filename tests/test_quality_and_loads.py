@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlens.plans import cleaning, ingest, profiling, quality
+from marketlens.sources.tables import POS_FILE, POS_ROW, SPECS, Tables
 from marketlens.sources.warehouse import read_appended
 from tests.oracle import duckdb_rows
+from tests.test_ml import shuffled_columns
 
 
 def test_duplicate_report_law(spark, odd):
@@ -73,6 +75,16 @@ def test_drop_by_drop_equals_whole_history(spark, sf0001, tmp_path):
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
+def test_drop_checks_shuffle_only_keys(spark, sf0001):
+    t = Tables(spark, sf0001)
+    rows, parents = ingest.positioned_order_tables(t), {n: t.raw(n) for n in ("customers", "products", "sellers")}
+    orders = rows["order_headers"].withColumn("_at", F.col("batch_date"))
+    for name in ingest.ORDER_TABLES:
+        moved = shuffled_columns(ingest._checked(rows[name], name, orders, parents))
+        keys = {*SPECS[name].key, *(column for column, _, _ in SPECS[name].references)}
+        assert keys <= moved and not moved & (set(rows[name].columns) - keys - {"batch_date", POS_FILE, POS_ROW})
+
+
 def test_initial_load_rejects_a_bad_table_and_loads_clean_ones(spark, sf0001, tmp_path):
     audit = {r["table_name"]: r for r in ingest.initial_load(spark, sf0001, str(tmp_path / "w")).collect()}
     assert audit["state_regions"]["status"] == "loaded"
